@@ -145,21 +145,36 @@ def summarize(prompts: DataFrame, generate: Callable[[str], str], *, keep: tuple
     hosted model).  It runs in Arrow batches on the executors, once per prompt
     row; Spark may retry a task, so it should tolerate repeated calls.
     """
-    cols = [*keep, "report_date", "prompt"]
+    cols = list(dict.fromkeys([*keep, "report_date", "prompt"]))
+    out_cols = list(dict.fromkeys([*keep, "report_date"]))
     schema = ", ".join(
-        [f"{f.name} {f.dataType.simpleString()}" for f in prompts.select(*keep, "report_date").schema.fields]
-        + ["text string"]
+        [f"{f.name} {f.dataType.simpleString()}" for f in prompts.select(*out_cols).schema.fields] + ["text string"]
     )
 
+    _ship_by_value(generate)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = pdf[[*keep, "report_date"]].copy()
+            out = pdf[out_cols].copy()
             out["text"] = [generate(p) for p in pdf["prompt"]]
             yield out
 
     return prompts.select(*cols).mapInPandas(run, schema)
 
 
+def _ship_by_value(fn: Callable) -> None:
+    """Send this library's own generators to the Python workers by value, so
+    the default digest runs even where the package is not installed on the
+    executors.  Callers' functions are pickled as usual."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__.startswith("trackwise."):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def _ddl(df: DataFrame) -> str:
     return ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in df.schema.fields)
 

@@ -33,7 +33,7 @@ def newest_per_key(rows: DataFrame, keys: list[str], columns: list[str]) -> Data
     same batch and a hot repository's many snapshots shrink early.  The key
     includes the record number, so no single group is large.
     """
-    rest = [c for c in columns if c not in keys and c not in ("updated_at", "tag")]
+    rest = [c for c in columns if c not in keys and c not in ("updated_at", "tag", "payload")]
     best = F.max(F.struct("updated_at", "tag", "payload", *rest)).alias("best")
     return rows.groupBy(*keys).agg(best).select(*keys, "best.*").select(*columns)
 
