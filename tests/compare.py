@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
@@ -35,6 +36,30 @@ def norm(value):
     return value
 
 
+JSON_COLUMNS = {"payload", "record", "json_report"}
+
+
+def canonical_json(value):
+    """Parsed-JSON form of a text value, so key order and spacing do not matter."""
+    if not isinstance(value, str):
+        return value
+    try:
+        return json.dumps(json.loads(value), sort_keys=True)
+    except ValueError:
+        return value
+
+
+def canonical_rows(columns, rows):
+    idx = [i for i, c in enumerate(columns) if c in JSON_COLUMNS]
+    out = []
+    for row in rows:
+        row = list(row)
+        for i in idx:
+            row[i] = canonical_json(row[i])
+        out.append(tuple(row))
+    return out
+
+
 def as_multiset(rows) -> Counter:
     return Counter(tuple(norm(v) for v in row) for row in rows)
 
