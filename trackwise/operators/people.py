@@ -93,20 +93,22 @@ def new_contributors(latest_issues: DataFrame, latest_prs: DataFrame) -> DataFra
     )
 
 
-def active_authors_approx(issues: DataFrame, prs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct authors per repository and creation week (HyperLogLog++).
+def active_authors_approx(issues: DataFrame, prs: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct authors per repository and creation week.
 
-    The sketch has a fixed size per group and merges across tasks, so a hot
-    repository-week never gathers its logins in one place.  ``rsd`` is the
-    relative standard deviation; 0.01 keeps estimates well within 5%.
+    Uses a DataSketches HLL sketch per group: it keeps exact hashed coupons
+    while a group is small and switches to a fixed-size sketch (2^``lg_config_k``
+    buckets, about 0.8% relative error at 14) when it grows.  Sketches merge
+    across tasks, so a hot repository-week never gathers its logins in one place.
     """
     people = (
         issues.select("repo", "author", "created_at")
         .unionByName(prs.select("repo", "author", "created_at"))
         .filter(F.col("author").isNotNull() & F.col("created_at").isNotNull())
     )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_config_k))
     return people.groupBy("repo", monday(F.col("created_at")).alias("week_start")).agg(
-        F.greatest(F.approx_count_distinct("author", rsd), F.lit(1)).cast("long").alias("active_authors")
+        F.greatest(estimate, F.lit(1)).cast("long").alias("active_authors")
     )
 
 
