@@ -17,6 +17,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def parsed_rows(df, text: str = "payload", name: str = "_v", keep: tuple[str, ...] = ()):
+    """``df`` with ``text`` parsed once into the VARIANT column ``name``.
+
+    The parse is emitted through a one-element generator.  Predicates on the
+    parsed fields are then evaluated above it instead of being pushed below,
+    where the optimizer would copy the parse into the filter and parse each
+    record again for every field the filter reads.
+    """
+    return df.select(*keep, F.explode(F.array(parse(F.col(text)))).alias(name))
+
+
 def is_object(v: Column) -> Column:
     """True when the variant holds a JSON object (false for arrays, scalars, NULL)."""
     return F.try_variant_get(v, "$", "struct<__object_probe:int>").isNotNull()

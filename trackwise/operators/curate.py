@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.functions.json import label_names, parse, scalar_text, text_at
+from trackwise.functions.json import label_names, parsed_rows, scalar_text, text_at
 from trackwise.functions.values import integer_or_null, offset_time, utc_time
 
 ISSUE_COLUMNS = [
@@ -27,7 +27,7 @@ PR_COLUMNS = [
 
 
 def _parsed(raw: DataFrame, *keep: str) -> DataFrame:
-    return raw.select(*keep, parse(F.col("payload")).alias("_v"))
+    return parsed_rows(raw, keep=keep)
 
 
 def _null_text_aware_time(v, path: str):

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwise.functions.calendar import window_start
-from trackwise.functions.json import is_object, parse, text_at
+from trackwise.functions.json import is_object, parsed_rows, text_at
 from trackwise.functions.values import INTEGER_PATTERN, UTC_TIME_PATTERN, integer_or_null, utc_time
 
 
@@ -23,7 +23,7 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
 
 def _quarantine(raw: DataFrame, checks) -> DataFrame:
     v = F.col("_v")
-    parsed = raw.select("payload", "repo", "tag", parse(F.col("payload")).alias("_v"))
+    parsed = parsed_rows(raw, keep=("payload", "repo", "tag"))
     valid = is_object(v)
     body = checks(v)
     reasons = F.when(~valid, F.array(F.lit("invalid_json"))).otherwise(_reasons(body))
@@ -88,7 +88,7 @@ def parse_failure_summary(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFram
     """
 
     def one(raw: DataFrame, table: str, fields: dict) -> DataFrame:
-        parsed = raw.select(parse(F.col("payload")).alias("_v")).filter(F.col("_v").isNotNull())
+        parsed = parsed_rows(raw).filter(F.col("_v").isNotNull())
         aggs = []
         for name, kind in fields.items():
             value = text_at(F.col("_v"), f"$.{name}")
@@ -142,7 +142,7 @@ def late_records(raw_issues: DataFrame, sync_runs: DataFrame) -> DataFrame:
     Spark broadcasts it when its measured size allows.
     """
     v = F.col("_v")
-    parsed = raw_issues.select("repo", "tag", parse(F.col("payload")).alias("_v")).filter(F.col("_v").isNotNull())
+    parsed = parsed_rows(raw_issues, keep=("repo", "tag")).filter(F.col("_v").isNotNull())
     typed = parsed.select(
         "repo",
         "tag",
@@ -160,8 +160,10 @@ def repo_name_mismatches(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFrame
     """Raw rows whose requested repository differs from the record's own name."""
 
     def one(raw: DataFrame, kind: str, path: str) -> DataFrame:
-        recorded = text_at(parse(F.col("payload")), path)
-        return raw.select(F.lit(kind).alias("kind"), F.col("repo").alias("requested"), recorded.alias("recorded"))
+        recorded = text_at(F.col("_v"), path)
+        return parsed_rows(raw, keep=("repo",)).select(
+            F.lit(kind).alias("kind"), F.col("repo").alias("requested"), recorded.alias("recorded")
+        )
 
     rows = one(raw_issues, "issues", "$.repository.full_name").unionByName(
         one(raw_prs, "prs", "$.base.repo.full_name")

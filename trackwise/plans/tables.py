@@ -35,6 +35,19 @@ HISTORY_FIRST = dt.date(2025, 3, 3)
 HISTORY_LAST = REPORT_AS_OF
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the cluster has cores.
+
+    Parsing JSON payloads is the costly step of every report.  A large table
+    arrives in many file splits and is left alone; a small one stored as a
+    single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Tables:
     """Raw tables in ``folder`` and the curated views every report builds on."""
@@ -47,11 +60,11 @@ class Tables:
 
     @cached_property
     def raw_issues(self) -> DataFrame:
-        return stored.raw_issues(self.spark, self.folder)
+        return spread(stored.raw_issues(self.spark, self.folder))
 
     @cached_property
     def raw_prs(self) -> DataFrame:
-        return stored.raw_prs(self.spark, self.folder)
+        return spread(stored.raw_prs(self.spark, self.folder))
 
     @cached_property
     def issue_pages(self) -> DataFrame:
