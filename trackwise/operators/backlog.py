@@ -2,11 +2,13 @@
 
 The daily backlog is dense (every repository gets every day, zeros included)
 but is built without pairing issues with days.  Each issue emits at most four
-dated events; events are summed per (repo, day), a zero row per (repo, day) is
-generated from the distinct repositories, and the open count is a running sum
-per repository.  Work grows with issues + repositories x days, never with
-issues x days, and the running-sum window holds one row per day of one repo,
-so the largest repository does not skew it.
+dated events plus a marker on the first calendar day; events are summed per
+(repo, day), and one window per repository, in date order, turns the summed
+deltas into the running open count and expands each event day into the days
+up to the next one.  Work grows with issues + repositories x days, never with
+issues x days; the input is read once, and a window partition holds at most
+one row per calendar day of one repository, so the largest repository does
+not skew it.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def daily_backlog(issues: DataFrame, as_of, start=DEFAULT_START) -> DataFrame:
 
     events = F.filter(
         F.array(
-            _event(lo, 0, 0, 0),  # marks the repository as present
+            F.when(lo <= hi, _event(lo, 0, 0, 0)),  # marks the repository as present
             F.when(in_range(created_day), _event(created_day, 1, 0, 0)),
             F.when(in_range(closed_day), _event(closed_day, 0, 1, 0)),
             F.when(live & (first_open <= hi), _event(first_open, 0, 0, 1)),
@@ -75,27 +77,27 @@ def daily_backlog(issues: DataFrame, as_of, start=DEFAULT_START) -> DataFrame:
         .groupBy("repo", "date")
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"), F.sum("delta").alias("delta"))
     )
-    grid = (
-        daily.select("repo")
-        .distinct()
-        .select("repo", F.explode(calendar_days(lo, hi)).alias("date"))
-        .select("repo", "date", F.lit(0).cast("long").alias("opened"), F.lit(0).cast("long").alias("closed"),
-                F.lit(0).cast("long").alias("delta"))
+    # One pass per repository in date order: the running sum of the deltas is
+    # the open count, and each event day stands for every day up to the next.
+    by_day = Window.partitionBy("repo").orderBy("date")
+    marked = daily.select(
+        "repo",
+        "date",
+        "opened",
+        "closed",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("open_issues"),
+        F.lead("date").over(by_day).alias("next_date"),
     )
-    dense = (
-        daily.filter(F.col("date") <= hi)
-        .unionByName(grid)
-        .groupBy("repo", "date")
-        .agg(F.sum("opened").alias("opened_today"), F.sum("closed").alias("closed_today"),
-             F.sum("delta").alias("delta"))
+    day = F.col("day")
+    filled = marked.select(
+        "*", F.explode(F.sequence(F.col("date"), F.coalesce(F.date_sub("next_date", 1), hi))).alias("day")
     )
-    running = Window.partitionBy("repo").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return dense.select(
-        "date",
+    return filled.select(
+        day.alias("date"),
         "repo",
-        F.col("opened_today").cast("long").alias("opened_today"),
-        F.col("closed_today").cast("long").alias("closed_today"),
-        F.sum("delta").over(running).cast("long").alias("open_issues"),
+        F.when(day == F.col("date"), F.col("opened")).otherwise(0).cast("long").alias("opened_today"),
+        F.when(day == F.col("date"), F.col("closed")).otherwise(0).cast("long").alias("closed_today"),
+        F.col("open_issues").cast("long").alias("open_issues"),
     )
 
 

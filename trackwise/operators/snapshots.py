@@ -87,20 +87,24 @@ def issue_state_changes(raw_issues: DataFrame) -> DataFrame:
 def reopened_issues(raw_issues: DataFrame) -> DataFrame:
     """Issues seen closed in one snapshot and open in a strictly later one.
 
-    A window per issue finds the earliest closed snapshot, and the grouped
-    count that follows reuses the window's partitioning, so the snapshots are
-    shuffled once.  A partition is one issue's history.
+    Repeated copies of a snapshot are first collapsed into a count (a partial
+    aggregation, so a batch loaded many times shrinks inside each task).  A
+    window per issue over its distinct snapshots then finds the earliest closed
+    one, and the grouped sum that follows reuses the window's partitioning.
     """
-    states = _issue_states(raw_issues).select("repo", "issue_number", "updated_at", "state")
+    snaps = (
+        _issue_states(raw_issues)
+        .groupBy("repo", "issue_number", "updated_at", "state")
+        .agg(F.count("*").alias("copies"))
+    )
     per_issue = Window.partitionBy("repo", "issue_number")
     first_closed = F.min(F.when(F.col("state") == "closed", F.col("updated_at"))).over(per_issue)
+    reopened = (F.col("state") == "open") & (F.col("updated_at") > F.col("first_closed"))
     counted = (
-        states.withColumn("first_closed", first_closed)
+        snaps.withColumn("first_closed", first_closed)
         .groupBy("repo", "issue_number")
         .agg(
-            F.count_if((F.col("state") == "open") & (F.col("updated_at") > F.col("first_closed"))).alias(
-                "reopen_count"
-            ),
+            F.sum(F.when(reopened, F.col("copies")).otherwise(0)).cast("long").alias("reopen_count"),
             F.max("updated_at").alias("last_updated_at"),
         )
     )
