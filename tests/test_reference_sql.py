@@ -10,6 +10,7 @@ from tests import compare
 from trackwise.operators import (
     backlog_sql,
     curate_sql,
+    digest_sql,
     hotspots_sql,
     people_sql,
     pulls_sql,
@@ -17,8 +18,9 @@ from trackwise.operators import (
     snapshots_sql,
     syncs_sql,
 )
-from trackwise.plans import jobs, reports
+from trackwise.plans import jobs, jobs_sql, reports, streams
 from trackwise.sources import pages_sql
+from trackwise.streaming import state_sql
 
 CASES = [
     (reports.curate_issues, curate_sql.CURATED_ISSUES_SQL),
@@ -72,6 +74,20 @@ CASES = [
     (reports.late_records, quality_sql.LATE_RECORDS_SQL),
     (reports.repo_name_mismatches, quality_sql.REPO_NAME_MISMATCHES_SQL),
     (reports.label_variants, quality_sql.LABEL_VARIANTS_SQL),
+    (reports.digest_report, digest_sql.DIGEST_REPORT_SQL),
+    (reports.digest_history, digest_sql.DIGEST_HISTORY_SQL),
+    (reports.repo_week_reports, digest_sql.REPO_WEEK_REPORTS_SQL),
+    (jobs.landing_roundtrip_job, jobs_sql.LANDED_RECORDS_SQL),
+    (jobs.raw_append_job, jobs_sql.RAW_ISSUES_AFTER_APPEND_SQL),
+    (jobs.refresh_tables_job, jobs_sql.REFRESHED_TABLE_ROWS_SQL),
+    (jobs.aggregate_daily_job, backlog_sql.WEEKLY_COHORT_SQL),
+    (streams.stream_ingest_issues, pages_sql.INGEST_ISSUES_SQL),
+    (streams.stream_ingest_prs, pages_sql.INGEST_PRS_SQL),
+    (streams.stream_curate_issues, curate_sql.CURATED_ISSUES_SQL),
+    (streams.stream_latest_issue_state, curate_sql.LATEST_ISSUE_SNAPSHOT_SQL),
+    (streams.stream_daily_counts, state_sql.DAILY_COUNTS_SQL),
+    (streams.upsert_issue_state, curate_sql.LATEST_ISSUE_SNAPSHOT_SQL),
+    (streams.upsert_pr_state, curate_sql.LATEST_PR_SNAPSHOT_SQL),
 ]
 
 
