@@ -1,4 +1,4 @@
-"""Each query against the DuckDB SQL that states what it returns, at sf0.01 and on odd rows."""
+"""Each query against DuckDB SQL stating what it returns, at sf0.01 and on the odd rows."""
 
 from __future__ import annotations
 
@@ -102,7 +102,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_sql_statement(spark, folder, query, sql):
     df = query(spark, folder)
     spark_rows = compare.canonical_rows(df.columns, [tuple(r) for r in df.collect()])
     cols, duck = compare.duckdb_rows(folder, sql)

@@ -125,7 +125,7 @@ def weekly_velocity(backlog: DataFrame, prs: DataFrame) -> DataFrame:
 
 
 def weekly_cohort(curated_basic: DataFrame, *by: str) -> DataFrame:
-    """The app's weekly table, per creation week (and optionally per ``by`` columns).
+    """The weekly cohort table, per creation week (and optionally per ``by`` columns).
 
     ``opened_count`` counts issues created that week that are still in state
     'open'; ``closed_in_same_week`` counts those closed in their creation week.

@@ -69,7 +69,7 @@ def curate_issues(raw: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def curate_issues_basic(raw: DataFrame) -> DataFrame:
-    """The app's own issue curation.
+    """Basic issue curation, the table the daily aggregation stores.
 
     Ids and numbers stay text in their JSON spelling (so ``"x"`` and ``12.5``
     survive), non-scalar values are NULL, times accept a numeric offset and are

@@ -30,7 +30,7 @@ DERIVED_TABLES = [
 
 
 def aggregate_daily(spark: SparkSession, raw_issues: DataFrame, root: str, namespace: str = "tracker") -> DataFrame:
-    """The daily aggregation: raw issues to the app's curated issues, stored,
+    """The daily aggregation: raw issues to the basic curated issues, stored,
     then to its weekly cohort table, stored.  Returns the weekly table."""
     use_utc(spark)
     ensure_namespace(spark, namespace)

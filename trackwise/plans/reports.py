@@ -30,7 +30,7 @@ def curate_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_issues_basic(spark: SparkSession, folder: str) -> DataFrame:
-    """The app's issue curation: text ids, offset-aware times, no repository."""
+    """Basic issue curation: text ids, offset-aware times, no repository."""
     return Tables(spark, folder).issues_basic
 
 
@@ -68,7 +68,7 @@ def weekly_velocity(spark: SparkSession, folder: str, *, start=REPORT_START, as_
 
 
 def weekly_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """The app's weekly table: per creation week, still-open issues and same-week closings."""
+    """The weekly cohort: per creation week, still-open issues and same-week closings."""
     return backlog.weekly_cohort(Tables(spark, folder).issues_basic)
 
 
@@ -138,7 +138,7 @@ def bug_hotspots(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> Dat
 
 
 def bug_hotspots_approx(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> DataFrame:
-    """Bug hotspots with an approximate median, as the app's warehouse computes it."""
+    """Bug hotspots with the median days to close taken from a mergeable quantile sketch."""
     return hotspots.bug_hotspots(Tables(spark, folder).issues, as_of, approximate=True)
 
 
