@@ -32,3 +32,12 @@ def test_digest_generator_runs_in_arrow_batches(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(reports.tag_collisions(spark, sf0001))
     assert "ReadSchema: struct<repo:string,since:date,tag:string,started_at:timestamp>" in plan
+
+
+@pytest.mark.parametrize("name", ["latest_issue_snapshot", "daily_backlog", "bug_hotspots", "weekly_cohort",
+                                  "duplicate_loads", "reopened_issues", "active_authors_approx"])
+def test_aggregates_combine_before_the_shuffle(spark, sf0001, name):
+    # map-side partial aggregation is what keeps a hot repository or a batch
+    # loaded many times from reaching one reducer whole
+    plan = _plan(getattr(reports, name)(spark, sf0001))
+    assert "partial_" in plan
