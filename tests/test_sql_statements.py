@@ -33,6 +33,7 @@ CASES = [
     (reports.daily_backlog_latest, backlog_sql.DAILY_BACKLOG_LATEST_SQL),
     (reports.weekly_velocity, backlog_sql.WEEKLY_VELOCITY_SQL),
     (reports.weekly_velocity_latest, backlog_sql.WEEKLY_VELOCITY_LATEST_SQL),
+    (reports.weekly_backlog, backlog_sql.WEEKLY_BACKLOG_SQL),
     (reports.org_daily_backlog, backlog_sql.ORG_DAILY_BACKLOG_SQL),
     (reports.org_weekly_velocity, backlog_sql.ORG_WEEKLY_VELOCITY_SQL),
     (reports.weekly_cohort, backlog_sql.WEEKLY_COHORT_SQL),

@@ -145,6 +145,21 @@ def weekly_cohort(curated_basic: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def weekly_backlog(backlog: DataFrame) -> DataFrame:
+    """Per repository and Monday week: issues opened and closed in the week, and
+    issues open on the week's last calendar day (a burn-down series).
+
+    ``backlog`` is a daily backlog; the open count is taken with ``max_by`` on
+    the date, a fixed-width aggregate that combines partially inside tasks.
+    """
+    return backlog.groupBy("repo", monday(F.col("date")).alias("week_start")).agg(
+        F.sum("opened_today").cast("long").alias("opened"),
+        F.sum("closed_today").cast("long").alias("closed"),
+        F.max_by("open_issues", "date").alias("open_at_week_end"),
+        F.max("date").alias("week_end"),
+    )
+
+
 def org_daily_backlog(backlog: DataFrame) -> DataFrame:
     """The daily backlog summed from repositories to their organisations."""
     return (

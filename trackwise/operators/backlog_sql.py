@@ -53,6 +53,12 @@ WEEKLY_VELOCITY_LATEST_SQL = f"""WITH {LATEST_ISSUES_CTE}, {LATEST_PRS_CTE}, {_b
 {_velocity_cte('latest_prs')}
 SELECT week_start, repo, issues_closed, prs_merged FROM velocity"""
 
+WEEKLY_BACKLOG_SQL = f"""WITH {LATEST_ISSUES_CTE}, {_backlog_cte('latest_issues')}
+SELECT repo, CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(sum(opened_today) AS BIGINT) AS opened,
+       CAST(sum(closed_today) AS BIGINT) AS closed, arg_max(open_issues, date) AS open_at_week_end,
+       max(date) AS week_end
+FROM backlog GROUP BY 1, 2"""
+
 ORG_DAILY_BACKLOG_SQL = f"""WITH {CURATED_ISSUES_CTE}, {_backlog_cte('curated_issues')}
 SELECT split_part(repo, '/', 1) AS org, date, count(DISTINCT repo) AS repos,
        CAST(sum(opened_today) AS BIGINT) AS opened_today, CAST(sum(closed_today) AS BIGINT) AS closed_today,

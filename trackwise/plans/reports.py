@@ -88,6 +88,11 @@ def weekly_velocity_latest(spark: SparkSession, folder: str, *, start=REPORT_STA
     return backlog.weekly_velocity(backlog.daily_backlog(t.latest_issues, as_of, start), t.latest_prs)
 
 
+def weekly_backlog(spark: SparkSession, folder: str, *, start=REPORT_START, as_of=REPORT_AS_OF) -> DataFrame:
+    """Weekly opened, closed and week-end open issues per repository, one snapshot per issue."""
+    return backlog.weekly_backlog(daily_backlog_latest(spark, folder, start=start, as_of=as_of))
+
+
 def org_daily_backlog(spark: SparkSession, folder: str, *, start=REPORT_START, as_of=REPORT_AS_OF) -> DataFrame:
     """The daily backlog rolled up to organisations."""
     return backlog.org_daily_backlog(daily_backlog(spark, folder, start=start, as_of=as_of))
