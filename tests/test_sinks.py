@@ -68,3 +68,24 @@ def test_refresh_builds_every_table(spark, sf0001, scratch):
     again = {r.table_name: r.rows for r in jobs.refresh(
         spark, tables.raw_issues(spark, sf0001), tables.raw_prs(spark, sf0001), scratch).collect()}
     assert again == out
+
+
+def test_saved_page_files_explode_in_order(spark, scratch):
+    # made-up page files: two readable pages and one cut short
+    folder = os.path.join(scratch, "pages")
+    os.makedirs(folder)
+    bodies = {"p1.json": '[{"number": 1}, {"number": 2, "pull_request": null}]', "p2.json": "[]",
+              "p3.json": '[{"number": 3}, {"numb'}
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(body)
+    files = pages.read_page_files(spark, folder)
+    assert files.count() == 3
+    records = pages.explode_records(files, "file").select(
+        F.element_at(F.split("file", "/"), -1).alias("name"), "position", F.to_json("record").alias("record")
+    )
+    got = sorted((r.name, r.position, r.record) for r in records.collect())
+    assert got == [("p1.json", 1, '{"number":1}'), ("p1.json", 2, '{"number":2,"pull_request":null}')]
+    assert [r.kind for r in pages.unreadable_pages(files.withColumn("run_id", F.lit(1)).withColumn("repo", F.lit("r"))
+                                                    .withColumn("tag", F.lit("t")).withColumn("page", F.lit(3)),
+                                                    "issues").collect()] == ["issues"]

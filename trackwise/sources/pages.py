@@ -7,7 +7,7 @@ work is one task per file split with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwise.functions.calendar import window_start
@@ -15,6 +15,18 @@ from trackwise.functions.json import has_key, json_array, parse, text_at
 from trackwise.functions.values import utc_time
 
 
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Saved page files under ``path``, one JSON array per file, as ``file, body`` rows.
+
+    Each file is read whole (one row per file, one task per file), so a page is
+    never split across tasks; the result feeds :func:`explode_records` like
+    the stored page tables do.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")
+    )
+
+
 def page_array(body: Column) -> Column:
     """The page's records as ``array<variant>``; NULL when unreadable."""
     return json_array(parse(body))
