@@ -4,7 +4,15 @@ The daily backlog here pairs every issue with every calendar day, the literal
 form of the definition, so it checks the event-based Spark plan independently.
 """
 
-from trackwise.operators.curate_sql import CURATED_ISSUES_CTE, CURATED_PRS_CTE, LATEST_ISSUES_CTE, LATEST_PRS_CTE
+from trackwise.operators.curate_sql import (
+    CURATED_ISSUES_CTE,
+    CURATED_PRS_CTE,
+    LATEST_ISSUES_CTE,
+    LATEST_PRS_CTE,
+    offset_time,
+    parsed,
+    scalar,
+)
 
 START, AS_OF = "2025-01-01", "2025-06-30"
 
@@ -78,8 +86,6 @@ _BASIC_CTE = """basic AS (
 
 
 def _cohort(select_repo: bool) -> str:
-    from trackwise.operators.curate_sql import offset_time, parsed, scalar
-
     if select_repo:
         source, by = "curated_issues", "repo, "
         prefix = f"WITH {CURATED_ISSUES_CTE}"

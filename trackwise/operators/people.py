@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackwise.functions.calendar import as_date, midnight, monday, whole_days
 from trackwise.functions.stats import lower_median
-from trackwise.operators.pulls import _weekly_events
+from trackwise.operators.events import weekly_event_counts
 
 
 def _open_at(cut: Column) -> Column:
@@ -29,7 +29,7 @@ def author_weekly_activity(latest_issues: DataFrame, latest_prs: DataFrame) -> D
         "author", "created_at", "merged_at", F.lit(False).alias("is_issue")
     )
     created, merged, is_issue = F.col("created_at"), F.col("merged_at"), F.col("is_issue")
-    return _weekly_events(
+    return weekly_event_counts(
         issues.unionByName(prs),
         "author",
         {

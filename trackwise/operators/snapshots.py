@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackwise.functions.calendar import whole_days
+from trackwise.functions.calendar import as_date, midnight, whole_days
 from trackwise.operators.curate import ISSUE_COLUMNS, PR_COLUMNS, curate_issues, curate_prs
 
 LATEST_ISSUE_COLUMNS = [
@@ -113,8 +113,6 @@ def reopened_issues(raw_issues: DataFrame) -> DataFrame:
 
 def stale_open_issues(latest_issues: DataFrame, as_of) -> DataFrame:
     """Open issues whose newest snapshot is older than 30 days before ``as_of``."""
-    from trackwise.functions.calendar import as_date, midnight
-
     day = as_date(as_of)
     cut = midnight(F.date_sub(day, 30))
     return latest_issues.filter((F.col("state") == "open") & (F.col("updated_at") < cut)).select(

@@ -141,10 +141,11 @@ def refresh_tables_job(spark: SparkSession, folder: str, *, start=REPORT_START,
 
 def weekly_digest_job(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF,
                       generate: Callable[[str], str] = outline_digest) -> DataFrame:
-    """Refresh the tables the digest reads, then write the weekly digest."""
+    """Store the two tables the digest reads (weekly cohort, bug hotspots), then write the weekly digest."""
     t = Tables(spark, folder)
     root = run_folder(spark, "weekly_digest")
-    refresh(spark, t.raw_issues, t.raw_prs, root, as_of=as_of)
+    overwrite_table(backlog.weekly_cohort(t.issues_basic), root, "weekly_cohort")
+    overwrite_table(hotspots.bug_hotspots(t.issues, as_of), root, "bug_hotspots")
     return weekly_digest(spark, read_table(spark, root, "weekly_cohort"), read_table(spark, root, "bug_hotspots"),
                          root, as_of, generate)
 
