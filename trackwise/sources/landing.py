@@ -23,9 +23,15 @@ def envelope(records: DataFrame) -> DataFrame:
 
 
 def write_landing(records: DataFrame, path: str) -> None:
-    """Write ``payload, repo, kind, tag`` rows as landing files under ``path``."""
+    """Write ``payload, repo, kind, tag`` rows as landing files under ``path``.
+
+    The ``rebalance`` hint groups each landing partition's rows before the
+    write, so a task writes few files, and adaptive execution splits a hot
+    repository's partition over several tasks instead of one.
+    """
     (
         envelope(records)
+        .hint("rebalance", "repo", "kind", "tag")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("repo", "kind", "tag")
