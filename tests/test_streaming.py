@@ -84,3 +84,13 @@ def test_pr_upsert_matches_latest(spark, sf0001, scratch):
     state.upsert_pr_batches(raw.filter(F.col("tag") < "2025-03-01"), path)
     state.upsert_pr_batches(raw, path)
     _same(latest_pr_snapshot(raw), state.pr_state(spark, path))
+
+
+def test_compacted_state_keeps_the_newest_rows_and_accepts_merges(spark, sf0001, scratch):
+    raw = tables.raw_issues(spark, sf0001)
+    path, compacted = os.path.join(scratch, "state"), os.path.join(scratch, "compacted")
+    state.upsert_issue_batches(raw.filter(F.col("tag") < "2025-05-01"), path)
+    state.compact_state(spark, path, compacted, state.ISSUE_KEYS, state.LATEST_ISSUE_COLUMNS)
+    assert state.issue_state(spark, compacted).count() == spark.read.parquet(compacted).count()
+    state.upsert_issue_batches(raw, compacted)
+    _same(latest_issue_snapshot(raw), state.issue_state(spark, compacted))

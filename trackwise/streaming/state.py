@@ -42,6 +42,20 @@ def current_state(spark: SparkSession, path: str, keys: list[str], columns: list
     return newest_per_key(spark.read.parquet(path), keys, [*columns, "payload"]).select(*columns)
 
 
+def compact_state(spark: SparkSession, path: str, new_path: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """Rewrite the change table at ``path`` into ``new_path`` with one row per key.
+
+    Each newest row keeps its payload (the tie-breaker) and the name of the
+    batch it came from, so merges into ``new_path`` work as before.  A batch
+    whose rows were all superseded is no longer listed as merged; merging it
+    again is harmless, since its rows lose to the newer ones.  ``path`` is
+    left as it is; the caller switches to ``new_path`` once it is written.
+    """
+    newest = newest_per_key(spark.read.parquet(path), keys, [*columns, "payload", BATCH])
+    _write_parts(newest, new_path)
+    return current_state(spark, new_path, keys, columns)
+
+
 def merged_batches(spark: SparkSession, path: str) -> DataFrame:
     """The batches already merged, so a restarted merge can skip them."""
     return spark.read.parquet(path).select(BATCH).distinct()
