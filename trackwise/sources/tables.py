@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RAW_SCHEMA = "payload string, repo string, tag string"
 PAGE_SCHEMA = "run_id bigint, repo string, tag string, page int, body string"
@@ -11,8 +10,8 @@ SYNC_RUN_SCHEMA = "run_id bigint, repo string, since date, tag string, started_a
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in schema.split(", ")])
+    # a given schema also spares the job that would read file footers to infer one
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def raw_issues(spark: SparkSession, folder: str) -> DataFrame:
