@@ -42,10 +42,12 @@ def spread(df: DataFrame) -> DataFrame:
     arrives in many file splits and is left alone; a small one stored as a
     single row group would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD layer (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 @dataclass
