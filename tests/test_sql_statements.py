@@ -47,6 +47,7 @@ CASES = [
     (reports.bug_share_weekly, hotspots_sql.BUG_SHARE_WEEKLY_SQL),
     (reports.pr_cycle_times, pulls_sql.PR_CYCLE_TIMES_SQL),
     (reports.pr_cycle_stats, pulls_sql.PR_CYCLE_STATS_SQL),
+    (reports.pr_cycle_by_size, pulls_sql.PR_CYCLE_BY_SIZE_SQL),
     (reports.pr_size_weekly, pulls_sql.PR_SIZE_WEEKLY_SQL),
     (reports.pr_flow_weekly, pulls_sql.PR_FLOW_WEEKLY_SQL),
     (reports.open_pr_age, pulls_sql.OPEN_PR_AGE_SQL),

@@ -59,6 +59,32 @@ def pr_cycle_quantiles_approx(latest_prs: DataFrame, accuracy: int = 10000) -> D
     )
 
 
+# Change-size buckets by lines added plus deleted: (upper bound exclusive, name); larger is "XL".
+SIZE_BUCKETS = [(10, "XS"), (50, "S"), (250, "M"), (1000, "L")]
+
+
+def size_bucket():
+    """The change-size bucket of a PR, or 'unknown' when its size is not reported."""
+    lines = F.col("additions") + F.col("deletions")
+    bucket = F.lit("XL")
+    for bound, name in reversed(SIZE_BUCKETS):
+        bucket = F.when(lines < bound, F.lit(name)).otherwise(bucket)
+    return F.when(lines.isNull(), F.lit("unknown")).otherwise(bucket)
+
+
+def pr_cycle_by_size(latest_prs: DataFrame) -> DataFrame:
+    """Per repository and change-size bucket: merged PRs and their mean and lower-median cycle days."""
+    return (
+        _merged_cycles(latest_prs)
+        .groupBy("repo", size_bucket().alias("size_bucket"))
+        .agg(
+            F.count("*").alias("merged"),
+            F.avg("cycle_days").alias("mean_cycle_days"),
+            lower_median("cycle_days").cast("double").alias("median_cycle_days"),
+        )
+    )
+
+
 def pr_size_weekly(latest_prs: DataFrame) -> DataFrame:
     """Per repository and creation week: PRs opened, how many report a size, and the sizes summed."""
     return (

@@ -46,3 +46,12 @@ o AS (SELECT repo, CAST(trunc(epoch({CUT} - created_at) / 86400) AS BIGINT) AS a
 SELECT repo, count(*) AS open_prs, CAST(quantile_disc(age, 0.5) AS BIGINT) AS median_age_days,
        max(age) AS max_age_days
 FROM o GROUP BY repo"""
+
+PR_CYCLE_BY_SIZE_SQL = f"""WITH {LATEST_PRS_CTE},
+m AS (SELECT *, CAST({CYCLE} AS DOUBLE) AS cycle_days, additions + deletions AS lines FROM latest_prs
+      WHERE merged_at IS NOT NULL AND created_at IS NOT NULL)
+SELECT repo, CASE WHEN lines IS NULL THEN 'unknown' WHEN lines < 10 THEN 'XS' WHEN lines < 50 THEN 'S'
+                  WHEN lines < 250 THEN 'M' WHEN lines < 1000 THEN 'L' ELSE 'XL' END AS size_bucket,
+       count(*) AS merged, avg(cycle_days) AS mean_cycle_days,
+       CAST(quantile_disc(cycle_days, 0.5) AS DOUBLE) AS median_cycle_days
+FROM m GROUP BY 1, 2"""

@@ -120,6 +120,11 @@ def pr_cycle_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return pulls.pr_cycle_quantiles_approx(Tables(spark, folder).latest_prs)
 
 
+def pr_cycle_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged PRs and their cycle days per repository and change-size bucket."""
+    return pulls.pr_cycle_by_size(Tables(spark, folder).latest_prs)
+
+
 def pr_size_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly PRs opened and the lines and files they changed."""
     return pulls.pr_size_weekly(Tables(spark, folder).latest_prs)
