@@ -89,3 +89,13 @@ def test_saved_page_files_explode_in_order(spark, scratch):
     assert [r.kind for r in pages.unreadable_pages(files.withColumn("run_id", F.lit(1)).withColumn("repo", F.lit("r"))
                                                     .withColumn("tag", F.lit("t")).withColumn("page", F.lit(3)),
                                                     "issues").collect()] == ["issues"]
+
+
+def test_a_second_sync_appends_only_its_own_batches(spark, sf0001, scratch):
+    p, r, runs = tables.issue_pages(spark, sf0001), tables.pr_pages(spark, sf0001), tables.sync_runs(spark, sf0001)
+    first = p.filter(F.col("repo") < "m")
+    jobs.sync(spark, first, r.limit(0), runs, scratch)
+    jobs.sync(spark, p, r.limit(0), runs, scratch)
+    # the first run's batches are loaded twice (like a rerun); nothing else repeats
+    expected = pages.ingest_issues(first, runs).unionByName(pages.ingest_issues(p, runs))
+    assert _rows(read_table(spark, scratch, "raw_issues")) == _rows(expected)

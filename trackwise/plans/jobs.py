@@ -88,25 +88,29 @@ def weekly_digest(spark: SparkSession, weekly: DataFrame, hotspot_table: DataFra
 def sync(spark: SparkSession, issue_pages: DataFrame, pr_pages: DataFrame, sync_runs: DataFrame, root: str) -> DataFrame:
     """The sync: fetched pages become landing files and rows appended to the raw tables.
 
-    Unreadable pages go to ``root/quarantine_pages``.  Landing files go to
-    ``root/landing`` (a tag written again replaces only its own files), and
-    the landed lines are appended to ``root/raw_issues`` and ``root/raw_prs``
-    without deduplication.  Returns per-run counts of kept issue records and
-    PR records.
+    Unreadable pages go to ``root/quarantine_pages``.  The kept records are
+    staged once in ``root/staged_records`` (so page bodies are not parsed
+    again for each output), written as landing files under ``root/landing``
+    (a tag written again replaces only its own files), and the landing files
+    of this run's batches are appended to ``root/raw_issues`` and
+    ``root/raw_prs`` without deduplication.  Returns per-run counts of kept
+    issue records and PR records.
     """
     use_utc(spark)
     quarantine = pages.unreadable_pages(issue_pages, "issues").unionByName(pages.unreadable_pages(pr_pages, "prs"))
     append_table(quarantine, root, "quarantine_pages")
-    kept = pages.ingest_issues(issue_pages, sync_runs, with_run=True)
-    prs = pages.ingest_prs(pr_pages, with_run=True)
-    records = kept.select("payload", "repo", F.lit("issues").alias("kind"), "tag").unionByName(
-        prs.select("payload", "repo", F.lit("prs").alias("kind"), "tag")
-    )
-    landing.write_landing(records, f"{root}/landing")
-    landed = landing.read_landing(spark, f"{root}/landing")
+    kept = pages.ingest_issues(issue_pages, sync_runs, with_run=True).withColumn("kind", F.lit("issues"))
+    prs = pages.ingest_prs(pr_pages, with_run=True).withColumn("kind", F.lit("prs"))
+    overwrite_table(kept.unionByName(prs), root, "staged_records")
+    staged = read_table(spark, root, "staged_records")
+    landing.write_landing(staged.select("payload", "repo", "kind", "tag"), f"{root}/landing")
+    batches = staged.select("repo", "kind", "tag").distinct()
+    landed = landing.read_landing(spark, f"{root}/landing").join(batches, ["repo", "kind", "tag"], "left_semi")
     append_table(landed.filter(F.col("kind") == "issues").select("payload", "repo", "tag"), root, "raw_issues")
     append_table(landed.filter(F.col("kind") == "prs").select("payload", "repo", "tag"), root, "raw_prs")
-    return syncs.sync_run_counts(issue_pages, pr_pages, kept, prs, sync_runs)
+    return syncs.sync_run_counts(
+        issue_pages, pr_pages, staged.filter(F.col("kind") == "issues"), staged.filter(F.col("kind") == "prs"), sync_runs
+    )
 
 
 def landing_roundtrip(spark: SparkSession, issue_pages: DataFrame, pr_pages: DataFrame, sync_runs: DataFrame,
