@@ -42,7 +42,9 @@ def _none_if_empty(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, arr)
 
 
-def _sorted_section(column: str, order_field: str, fields: list[str]) -> Column:
+def _sorted_section(column: str, fields: list[str]) -> Column:
+    """Collect the ``column`` structs, ordered by their first field (the week or
+    the rank), keep ``fields``, and give NULL for an empty section."""
     ordered = F.sort_array(F.collect_list(column))
     return _none_if_empty(F.transform(ordered, lambda s: F.struct(*[s[f].alias(f) for f in fields])))
 
@@ -58,8 +60,8 @@ def digest_report(weekly: DataFrame, hotspots: DataFrame, as_of, top_n: int = 15
         F.lit(None).cast(f"struct<{_ddl(weekly)}>").alias("w"), F.struct("rank", *HOTSPOT_COLUMNS).alias("h")
     )
     report = week_rows.unionByName(top).agg(
-        _sorted_section("w", week_cols[0], week_cols).alias("weekly_velocity"),
-        _sorted_section("h", "rank", HOTSPOT_COLUMNS).alias("bug_hotspots"),
+        _sorted_section("w", week_cols).alias("weekly_velocity"),
+        _sorted_section("h", HOTSPOT_COLUMNS).alias("bug_hotspots"),
     )
     return report.select(F.to_json(F.struct("weekly_velocity", "bug_hotspots"), JSON_OPTIONS).alias("json_report"))
 
@@ -92,8 +94,8 @@ def digest_history(weekly_cohort: DataFrame, history: DataFrame, as_of_dates: li
         .unionByName(markers)
         .groupBy("as_of")
         .agg(
-            _sorted_section("w", week_cols[0], week_cols).alias("weekly_velocity"),
-            _sorted_section("h", "rank", HOTSPOT_COLUMNS).alias("bug_hotspots"),
+            _sorted_section("w", week_cols).alias("weekly_velocity"),
+            _sorted_section("h", HOTSPOT_COLUMNS).alias("bug_hotspots"),
         )
     )
     return report.select(
