@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from trackwise.operators import backlog
 
@@ -60,3 +61,15 @@ def test_backlog_matches_brute_force(spark, seed):
 def test_empty_calendar_gives_no_rows(spark):
     issues = spark.createDataFrame(_random_issues(4, 20), "repo string, created_at timestamp, closed_at timestamp")
     assert backlog.daily_backlog(issues, START, AS_OF).count() == 0
+
+
+def test_backlog_is_dense_and_velocity_sums_its_closings(spark, sf001):
+    from trackwise.plans import reports
+    from trackwise.plans.tables import REPORT_AS_OF, REPORT_START
+
+    daily = reports.daily_backlog(spark, sf001)
+    days = (REPORT_AS_OF - REPORT_START).days + 1
+    repos = daily.select("repo").distinct().count()
+    assert daily.count() == repos * days
+    closed = daily.agg(F.sum("closed_today")).first()[0]
+    assert reports.weekly_velocity(spark, sf001).agg(F.sum("issues_closed")).first()[0] == closed
