@@ -105,3 +105,20 @@ def test_parsing_cases(spark):
     assert basic[0].number == "x" and basic[1].number == "12.5"
     assert basic[0].created_at == dt.datetime(2025, 3, 3, 8, 0)
     assert basic[2].number is None and basic[2].labels == []
+
+
+def test_mistyped_fields_and_non_standard_json(spark):
+    # made-up payloads: a field of the wrong type, and JSON with single quotes and NaN
+    rows = [
+        ('{"number": 5, "user": "someone", "labels": "bug", "title": "t"}',),
+        ("{'number': 6, 'title': 't'}",),
+        ('{"number": 7, "score": NaN}',),
+        ('[{"number": 8}]',),
+    ]
+    raw = spark.createDataFrame([(p, "acme/api", "t") for (p,) in rows], "payload string, repo string, tag string")
+    typed = curate_issues(raw).collect()
+    assert (typed[0].issue_number, typed[0].author, typed[0].labels, typed[0].title) == (5, None, [], "t")
+    assert [r.issue_number for r in typed[1:]] == [None, None, None]
+    assert [r.repo for r in typed] == ["acme/api"] * 4
+    prs = curate_prs(raw).collect()
+    assert [r.pr_number for r in prs] == [5, None, None, None]

@@ -28,6 +28,26 @@ def parsed_rows(df, text: str = "payload", name: str = "_v", keep: tuple[str, ..
     return df.select(*keep, F.explode(F.array(parse(F.col(text)))).alias(name))
 
 
+# Strict JSON for typed reads: no single-quoted strings and no NaN/Infinity,
+# so only standard JSON parses.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def typed_rows(df, schema: str, text: str = "payload", name: str = "_r", keep: tuple[str, ...] = ()):
+    """``df`` with ``text`` read once into the struct column ``name`` of ``schema``.
+
+    For reading a known set of fields, ``from_json`` with a schema that lists
+    only those fields is the fast path: the parser skips everything else, such
+    as long issue bodies, instead of materialising it.  Text that is not valid
+    JSON gives a struct of NULLs.  A field of an unexpected type is NULL while
+    the other fields keep their values.  String leaves receive numbers in their
+    JSON spelling, and objects as JSON text.  As in :func:`parsed_rows`, the
+    parse sits behind a one-element generator, so pushed-down filters do not
+    repeat it.
+    """
+    return df.select(*keep, F.explode(F.array(F.from_json(F.col(text), schema, STRICT_JSON))).alias(name))
+
+
 def is_object(v: Column) -> Column:
     """True when the variant holds a JSON object (false for arrays, scalars, NULL)."""
     return F.try_variant_get(v, "$", "struct<__object_probe:int>").isNotNull()

@@ -7,10 +7,10 @@ narrow projection, so it runs in the scan's tasks with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.functions.json import label_names, parsed_rows, scalar_text, text_at
+from trackwise.functions.json import label_names, parsed_rows, scalar_text, typed_rows
 from trackwise.functions.values import integer_or_null, offset_time, utc_time
 
 ISSUE_COLUMNS = [
@@ -30,9 +30,22 @@ def _parsed(raw: DataFrame, *keep: str) -> DataFrame:
     return parsed_rows(raw, keep=keep)
 
 
-def _null_text_aware_time(v, path: str):
-    # the text "null" is not a time either, so utc_time already maps it to NULL
-    return utc_time(text_at(v, path))
+# The payload fields typed curation reads; every leaf is read as text and typed afterwards.
+ISSUE_FIELDS = (
+    "struct<number:string,title:string,state:string,created_at:string,closed_at:string,updated_at:string,"
+    "labels:array<struct<name:string>>,user:struct<login:string>,assignee:struct<login:string>,"
+    "repository:struct<full_name:string>>"
+)
+PR_FIELDS = (
+    "struct<number:string,title:string,state:string,created_at:string,merged_at:string,closed_at:string,"
+    "updated_at:string,user:struct<login:string>,additions:string,deletions:string,changed_files:string,"
+    "base:struct<repo:struct<full_name:string>>>"
+)
+
+
+def _names(labels: Column) -> Column:
+    names = F.filter(F.transform(labels, lambda label: label["name"]), lambda name: name.isNotNull())
+    return F.coalesce(names, F.array().cast("array<string>"))
 
 
 def curate_issues(raw: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -45,27 +58,23 @@ def curate_issues(raw: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
     (parsed like the other times), ``tag`` and ``payload`` to carry along.
     """
     keep = [c for c in ("repo", "tag", "payload") if c in raw.columns]
-    v = F.col("_v")
-    labels = label_names(v)
-    joined = F.array_join(F.col("labels"), ",")
-    typed = _parsed(raw, *keep).select(
-        F.coalesce(text_at(v, "$.repository.full_name"), F.col("repo")).alias("repo"),
-        integer_or_null(text_at(v, "$.number")).alias("issue_number"),
-        text_at(v, "$.title").alias("title"),
-        text_at(v, "$.state").alias("state"),
-        _null_text_aware_time(v, "$.created_at").alias("created_at"),
-        _null_text_aware_time(v, "$.closed_at").alias("closed_at"),
-        _null_text_aware_time(v, "$.updated_at").alias("updated_at"),
-        labels.alias("labels"),
-        text_at(v, "$.user.login").alias("author"),
-        text_at(v, "$.assignee.login").alias("assignee"),
+    r = F.col("_r")
+    typed = typed_rows(raw, ISSUE_FIELDS, keep=tuple(keep)).select(
+        F.coalesce(r["repository"]["full_name"], F.col("repo")).alias("repo"),
+        integer_or_null(r["number"]).alias("issue_number"),
+        r["title"].alias("title"),
+        r["state"].alias("state"),
+        utc_time(r["created_at"]).alias("created_at"),
+        utc_time(r["closed_at"]).alias("closed_at"),
+        utc_time(r["updated_at"]).alias("updated_at"),
+        _names(r["labels"]).alias("labels"),
+        r["user"]["login"].alias("author"),
+        r["assignee"]["login"].alias("assignee"),
         *[c for c in ("tag", "payload") if c in keep],
     )
+    joined = F.array_join(F.col("labels"), ",")
     out = typed.withColumn("is_bug", joined.contains("bug")).withColumn("is_feature", joined.contains("feature"))
-    cols = list(ISSUE_COLUMNS)
-    for name in extra:
-        cols.append(name)
-    return out.select(*cols)
+    return out.select(*ISSUE_COLUMNS, *extra)
 
 
 def curate_issues_basic(raw: DataFrame) -> DataFrame:
@@ -97,20 +106,20 @@ def curate_prs(raw: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
     ``linked_issue`` is a typed NULL placeholder.
     """
     keep = [c for c in ("repo", "tag", "payload") if c in raw.columns]
-    v = F.col("_v")
-    out = _parsed(raw, *keep).select(
-        F.coalesce(text_at(v, "$.base.repo.full_name"), F.col("repo")).alias("repo"),
-        integer_or_null(text_at(v, "$.number")).alias("pr_number"),
-        text_at(v, "$.title").alias("title"),
-        text_at(v, "$.state").alias("state"),
-        _null_text_aware_time(v, "$.created_at").alias("created_at"),
-        _null_text_aware_time(v, "$.merged_at").alias("merged_at"),
-        _null_text_aware_time(v, "$.closed_at").alias("closed_at"),
-        _null_text_aware_time(v, "$.updated_at").alias("updated_at"),
-        text_at(v, "$.user.login").alias("author"),
-        integer_or_null(text_at(v, "$.additions")).alias("additions"),
-        integer_or_null(text_at(v, "$.deletions")).alias("deletions"),
-        integer_or_null(text_at(v, "$.changed_files")).alias("changed_files"),
+    r = F.col("_r")
+    out = typed_rows(raw, PR_FIELDS, keep=tuple(keep)).select(
+        F.coalesce(r["base"]["repo"]["full_name"], F.col("repo")).alias("repo"),
+        integer_or_null(r["number"]).alias("pr_number"),
+        r["title"].alias("title"),
+        r["state"].alias("state"),
+        utc_time(r["created_at"]).alias("created_at"),
+        utc_time(r["merged_at"]).alias("merged_at"),
+        utc_time(r["closed_at"]).alias("closed_at"),
+        utc_time(r["updated_at"]).alias("updated_at"),
+        r["user"]["login"].alias("author"),
+        integer_or_null(r["additions"]).alias("additions"),
+        integer_or_null(r["deletions"]).alias("deletions"),
+        integer_or_null(r["changed_files"]).alias("changed_files"),
         F.lit(None).cast("long").alias("linked_issue"),
         *[c for c in ("tag", "payload") if c in keep],
     )
