@@ -1,9 +1,11 @@
 """Reading fields out of JSON text.
 
-A payload is parsed once into a VARIANT with ``try_parse_json``; every field is
-then looked up in that binary form.  ``try_parse_json`` is strict: truncated or
-otherwise invalid text gives NULL, so an invalid payload yields NULL fields
-rather than a partial record.
+Two ways, each parsing a record once.  :func:`typed_rows` reads a known set of
+fields with ``from_json`` and a schema listing only those fields, which is the
+fast path for curation.  :func:`parse` and :func:`parsed_rows` turn the text
+into a VARIANT (``try_parse_json``, strict: truncated or otherwise invalid text
+gives NULL), for when the JSON itself matters: whether a key is present even
+with a null value, whether a value is a scalar, or writing a record back out.
 """
 
 from __future__ import annotations
