@@ -16,14 +16,17 @@ from trackwise.functions.json import (
     json_array,
     label_names,
     parse,
+    parsed_rows,
     scalar_text,
     text_at,
+    typed_rows,
 )
 from trackwise.functions.stats import lower_median
 from trackwise.functions.values import integer_or_null, offset_time, utc_time
 
 __all__ = [
     "midnight", "monday", "org_of", "whole_days", "whole_hours", "window_start",
-    "has_key", "is_object", "json_array", "label_names", "parse", "scalar_text", "text_at",
+    "has_key", "is_object", "json_array", "label_names", "parse", "parsed_rows", "scalar_text", "text_at",
+    "typed_rows",
     "lower_median", "integer_or_null", "offset_time", "utc_time",
 ]
