@@ -99,3 +99,19 @@ def test_a_second_sync_appends_only_its_own_batches(spark, sf0001, scratch):
     # the first run's batches are loaded twice (like a rerun); nothing else repeats
     expected = pages.ingest_issues(first, runs).unionByName(pages.ingest_issues(p, runs))
     assert _rows(read_table(spark, scratch, "raw_issues")) == _rows(expected)
+
+
+def test_markdown_digests_round_trip(spark, scratch):
+    import datetime as dt
+
+    from trackwise.sources.sinks import read_markdown, write_markdown
+
+    digests = spark.createDataFrame(
+        [(dt.date(2025, 6, 30), "# Digest\n\n- one\n- two\n"), (dt.date(2025, 6, 23), "# Earlier\n")],
+        "report_date date, text string",
+    )
+    path = os.path.join(scratch, "digests")
+    write_markdown(digests, path)
+    write_markdown(digests.filter("report_date = '2025-06-30'"), path)  # rewriting a date replaces only it
+    got = {(r.report_date, r.text.rstrip("\n")) for r in read_markdown(spark, path).collect()}
+    assert got == {(dt.date(2025, 6, 30), "# Digest\n\n- one\n- two"), (dt.date(2025, 6, 23), "# Earlier")}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -41,3 +42,10 @@ def write_markdown(digests: DataFrame, path: str) -> None:
         .partitionBy("report_date")
         .text(path)
     )
+
+
+def read_markdown(spark: SparkSession, path: str) -> DataFrame:
+    """Stored digests back as ``report_date, text``, one row per file, each file read whole."""
+    return spark.read.schema("value string, report_date date").text(path, wholetext=True).select(
+        "report_date", F.col("value").alias("text")
+    )
