@@ -122,3 +122,15 @@ def test_mistyped_fields_and_non_standard_json(spark):
     assert [r.repo for r in typed] == ["acme/api"] * 4
     prs = curate_prs(raw).collect()
     assert [r.pr_number for r in prs] == [5, None, None, None]
+
+
+def test_basic_curation_keeps_only_scalars(spark):
+    # made-up payload whose title is an object and whose number is a list
+    raw = spark.createDataFrame(
+        [('{"id": 1, "number": [3], "title": {"text": "x"}, "state": "open", "html_url": "u", '
+          '"user": {"login": "dev"}, "created_at": "2025-03-03T10:00:00-05:00"}', "acme/api", "t")],
+        "payload string, repo string, tag string",
+    )
+    row = curate_issues_basic(raw).collect()[0]
+    assert (row.issue_id, row.number, row.title, row.state, row.author) == ("1", None, None, "open", "dev")
+    assert row.created_at == dt.datetime(2025, 3, 3, 15, 0)
