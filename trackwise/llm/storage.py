@@ -1,0 +1,18 @@
+"""Intermediate tables, written once and read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from trackwise.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read from there.
+
+    Later steps then read finished files: costly Python work runs once, and a
+    lost executor costs a reread instead of a recomputation.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
