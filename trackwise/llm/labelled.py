@@ -16,6 +16,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, learn: C
 
     ``learn`` is a condition on ``doc_id``.  It is applied before the join, so that
     texts held out aren't shuffled.  Rows with another label or none are left out.
+    Labels grow with the documents, so both sides are always shuffled and neither is
+    broadcast.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(learn & F.col("label").isin(0, 1))
-    return documents.select("doc_id", "text").where(learn).join(known, "doc_id")
+    return documents.select("doc_id", "text").where(learn).join(known.hint("merge"), "doc_id")
