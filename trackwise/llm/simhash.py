@@ -111,6 +111,9 @@ def near_copies(documents: DataFrame, words: int = 4, most: int = 4) -> DataFram
 
 
 def without_near_copies(documents: DataFrame, words: int = 4, most: int = 4) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
+    """One document of each group of near copies: the one with the smallest doc_id.
+
+    The ids to leave out grow with the documents, so they are never broadcast.
+    """
     others = near_copies(documents, words, most).where("doc_id != component_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(others.hint("merge"), "doc_id", "left_anti").select(documents.columns)
