@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType
 from trackwise.llm.labelled import labelled_texts
 
 BINS = 1 << 18
-SAMPLE_PER_CLASS = 1500
+SAMPLE = 8000
 _SPREAD = np.uint32(0x9E3779B1)
 _TEXT_SLICE = 1 << 20
 
@@ -58,7 +58,7 @@ def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost
     """
     random = np.random.default_rng(11)
     weights, dual = np.zeros(len(scale) + 1), np.zeros(len(rows))
-    features = [scale[r] / max(np.sqrt((scale[r] ** 2).sum()), 1e-12) for r in rows]
+    features = [(scale[r] / max(np.sqrt((scale[r] ** 2).sum()), 1e-12)).astype(np.float32) for r in rows]
     squares = np.array([(f * f).sum() + 1 for f in features])
     for _ in range(rounds):
         moved = 0.0
@@ -99,12 +99,12 @@ class QualityModel:
         return scores(text)
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "quality", sample_per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
+def learn_quality(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "quality", sample: int = SAMPLE) -> QualityModel:
     """Learn from the documents that ``labels`` marks and ``learn``, a condition on doc_id, allows.
 
     Log-count ratios come from all of them.  The hinge-loss model is fitted on at
-    most ``sample_per_class`` documents of each label, chosen by the hash of their
-    id.  If a label is missing, nothing can be learned and every score is 0.5.
+    most ``sample`` documents, chosen by the hash of their id.  If a label is
+    missing, nothing can be learned and every score is 0.5.
     """
     texts = labelled_texts(documents, labels, label, learn)
     counts = np.zeros((2, BINS))
@@ -115,19 +115,16 @@ def learn_quality(documents: DataFrame, labels: DataFrame, learn: Column, label:
     shares = (counts + 1) / (counts + 1).sum(1, keepdims=True)
     scale = np.log(shares[1] / shares[0])
 
-    chosen = None
-    for kind in (0, 1):
-        ids = labels.where(learn & (F.col(label) == kind)).select("doc_id", F.lit(kind).alias("label"))
-        ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
-        chosen = ids if chosen is None else chosen.union(ids)
+    known = labels.where(learn & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def grams(batches):
         for batch in batches:
             rows = [grams_of(t.as_py() or "").astype("<u4").tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["label"].cast(pa.int32()), pa.array(rows, pa.binary())], ["label", "bins"])
 
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    rows = sample.mapInArrow(grams, "label int, bins binary").collect()  # bounded by the sample
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+    rows = texts.mapInArrow(grams, "label int, bins binary").collect()  # bounded by the sample
     rows.sort(key=lambda r: (r["label"], bytes(r["bins"])))
     signs = np.array([2 * r["label"] - 1 for r in rows])
-    return QualityModel(scale, fit_hinge([np.frombuffer(r["bins"], "<u4").astype(np.int64) for r in rows], signs, scale))
+    return QualityModel(scale, fit_hinge([np.frombuffer(r["bins"], "<u4") for r in rows], signs, scale))

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from trackwise.llm.labelled import labelled_texts
+from trackwise.llm.storage import stored
 
 WORD = re.compile(r"\w+")
 STEM = 4  # letters that related words are taken to share
 PRIOR_WEIGHT = 10_000.0
-_HELD_WORDS = 200_000
+_HELD_WORDS = 600_000
 
 
 def segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int, float]]:
@@ -141,8 +142,6 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
     words, however many rare words the corpus has.  If a label is missing, nothing
     can be learned and every score is 0.
     """
-    from trackwise.llm.storage import stored
-
     counts = stored(word_counts(labelled_texts(documents, labels, label, learn)), "word_counts")
     plain = F.when(~F.startswith("word", F.lit("^")), True)
     total = counts.agg(
