@@ -73,8 +73,8 @@ def test_upsert_any_order_and_remerge_is_noop(spark, sf0001, scratch):
     state.upsert_issue_batches(raw.filter(F.col("tag") < "2025-03-01"), path)
     before = state.issue_state(spark, path)
     _same(latest_issue_snapshot(raw), before)
-    # merging every batch again, without skipping, changes nothing
-    state.upsert_issue_batches(raw, path, skip_merged=False)
+    # merging every batch again changes nothing
+    state.upsert_issue_batches(raw, path)
     _same(latest_issue_snapshot(raw), state.issue_state(spark, path))
 
 
@@ -86,11 +86,21 @@ def test_pr_upsert_matches_latest(spark, sf0001, scratch):
     _same(latest_pr_snapshot(raw), state.pr_state(spark, path))
 
 
-def test_compacted_state_keeps_the_newest_rows_and_accepts_merges(spark, sf0001, scratch):
+def test_batches_that_share_a_tag_or_grow_lose_no_rows(spark, sf0001, scratch):
     raw = tables.raw_issues(spark, sf0001)
-    path, compacted = os.path.join(scratch, "state"), os.path.join(scratch, "compacted")
-    state.upsert_issue_batches(raw.filter(F.col("tag") < "2025-05-01"), path)
-    state.compact_state(spark, path, compacted, state.ISSUE_KEYS, state.LATEST_ISSUE_COLUMNS)
-    assert state.issue_state(spark, compacted).count() == spark.read.parquet(compacted).count()
-    state.upsert_issue_batches(raw, compacted)
-    _same(latest_issue_snapshot(raw), state.issue_state(spark, compacted))
+    path = os.path.join(scratch, "issue_state")
+    some, others = raw.filter(F.col("repo") < "m"), raw.filter(F.col("repo") >= "m")
+    part = some.filter(F.xxhash64("payload") % 2 == 0)
+    for merged, so_far in ((part, part), (others, part.union(others)), (some, raw)):
+        state.upsert_issue_batches(merged, path)
+        now = state.issue_state(spark, path)
+        _same(latest_issue_snapshot(so_far), now)
+        assert now.count() == now.select("repo", "issue_number").distinct().count()
+
+
+def test_merged_batches_are_not_merged_again(spark, sf0001, scratch):
+    raw = tables.raw_issues(spark, sf0001)
+    path = os.path.join(scratch, "issue_state")
+    state.upsert_issue_batches(raw.filter(F.col("tag") < "2025-03-01"), path)
+    rows, _ = state.unmerged(raw, path)
+    assert rows.agg(F.min("tag")).first()[0] >= "2025-03-01"

@@ -73,3 +73,9 @@ def test_integer_parsing_matches_the_rules(spark):
         "s", integer_or_null(F.col("s")).alias("n")).collect()
     for r in rows:
         assert r.n == expected_integer(r.s), r.s
+
+
+def test_a_final_line_break_is_not_part_of_a_value(spark):
+    df = spark.createDataFrame([("12\n", "2025-01-02T03:04:05Z\n")], "n string, t string")
+    row = df.select(integer_or_null(F.col("n")), utc_time(F.col("t")), offset_time(F.col("t"))).first()
+    assert tuple(row) == (None, None, None)

@@ -32,6 +32,7 @@ def parsed_rows(df, text: str = "payload", name: str = "_v", keep: tuple[str, ..
 
 # Strict JSON for typed reads: no single-quoted strings and no NaN/Infinity,
 # so only standard JSON parses.
+CORRUPT = "_invalid"
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -41,13 +42,16 @@ def typed_rows(df, schema: str, text: str = "payload", name: str = "_r", keep: t
     For reading a known set of fields, ``from_json`` with a schema that lists
     only those fields is the fast path: the parser skips everything else, such
     as long issue bodies, instead of materialising it.  Text that is not valid
-    JSON gives a struct of NULLs.  A field of an unexpected type is NULL while
+    JSON gives NULL, wherever it is cut: rows the parser complains about are
+    parsed once more to tell invalid text from a field of another type.  A field of an unexpected type is NULL while
     the other fields keep their values.  String leaves receive numbers in their
     JSON spelling, and objects as JSON text.  As in :func:`parsed_rows`, the
     parse sits behind a one-element generator, so pushed-down filters do not
     repeat it.
     """
-    return df.select(*keep, F.explode(F.array(F.from_json(F.col(text), schema, STRICT_JSON))).alias(name))
+    read = F.from_json(F.col(text), schema[:-1] + f",{CORRUPT}:string>", {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT})
+    valid = F.transform(F.array(read), lambda r: F.when(r[CORRUPT].isNull() | parse(F.col(text)).isNotNull(), r))
+    return df.select(*keep, F.explode(valid).alias(name))
 
 
 def is_object(v: Column) -> Column:

@@ -22,7 +22,7 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # The summary request put in front of every report.
 PROMPT_INSTRUCTION = (
-    "You are assisting an engineering manager. Read the weekly activity report below and reply in "
+    "Read the weekly activity report below and reply in "
     "Markdown with a summary of 3 to 5 sentences, then 3 risks, then 3 priorities.\n"
     "Report (JSON):\n"
 )
@@ -138,12 +138,13 @@ def digest_prompts(reports: DataFrame, as_of=None, *, keep: tuple[str, ...] = ()
     )
 
 
-def summarize(prompts: DataFrame, generate: Callable[[str], str], *, keep: tuple[str, ...] = ()) -> DataFrame:
+def summarize(prompts: DataFrame, generate: Callable[[str], str], *, keep: tuple[str, ...] = (), tasks: int = 64) -> DataFrame:
     """Markdown ``text`` for every prompt row, from the caller's ``generate``.
 
     ``generate`` maps one prompt to one Markdown text (for example a call to a
     hosted model).  It runs in Arrow batches on the executors, once per prompt
-    row; Spark may retry a task, so it should tolerate repeated calls.
+    row; Spark may retry a task, so it should tolerate repeated calls.  Calls are
+    slow next to the rows' size, so prompts are dealt over ``tasks`` tasks.
     """
     cols = list(dict.fromkeys([*keep, "report_date", "prompt"]))
     out_cols = list(dict.fromkeys([*keep, "report_date"]))
@@ -159,7 +160,7 @@ def summarize(prompts: DataFrame, generate: Callable[[str], str], *, keep: tuple
             out["text"] = [generate(p) for p in pdf["prompt"]]
             yield out
 
-    return prompts.select(*cols).mapInPandas(run, schema)
+    return prompts.select(*cols).repartition(tasks).mapInPandas(run, schema)
 
 
 def _ship_by_value(fn: Callable) -> None:
@@ -191,6 +192,8 @@ def outline_digest(prompt: str) -> str:
     start = prompt.find("{")
     report = json.loads(prompt[start:]) if start >= 0 else {}
     weeks = report.get("weekly_velocity") or []
+    if not weeks and "issues_closed" in report:  # one repository's report has its figures at the top
+        weeks = [{k: v for k, v in report.items() if not isinstance(v, list)}]
     spots = report.get("bug_hotspots") or []
     lines = ["# Weekly engineering digest", "", "## Summary", ""]
     if weeks:

@@ -71,8 +71,8 @@ def hotspot_history(issues: DataFrame, as_of_dates: list) -> DataFrame:
     """Bug hotspots as they stood on each date in ``as_of_dates``.
 
     Each membership is paired only with the report dates whose 60-day cohort
-    contains it (at most nine for weekly dates), then all dates are aggregated
-    in one pass, keyed by (as_of, repo, label).  The date list is a parameter,
+    contains it: every date up to 60 days after its creation, and all earlier
+    ones, since a cohort has no upper date.  All dates are then aggregated in one pass, keyed by (as_of, repo, label).  The date list is a parameter,
     bounded by the caller.
     """
     dates = sorted(set(as_of_dates))

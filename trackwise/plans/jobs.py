@@ -36,8 +36,8 @@ def aggregate_daily(spark: SparkSession, raw_issues: DataFrame, root: str, names
     ensure_namespace(spark, namespace)
     overwrite_table(curate_issues_basic(raw_issues), root, "curated_issues")
     weekly = backlog.weekly_cohort(read_table(spark, root, "curated_issues"))
-    overwrite_table(weekly, root, "weekly_velocity")
-    return read_table(spark, root, "weekly_velocity")
+    overwrite_table(weekly, root, "weekly_cohort")
+    return read_table(spark, root, "weekly_cohort")
 
 
 def refresh(spark: SparkSession, raw_issues: DataFrame, raw_prs: DataFrame, root: str,

@@ -1,8 +1,7 @@
 """Streaming and incremental-merge entry points over a folder of stored tables.
 
-Each lands the stored input in a fresh inbox folder (as a fetcher would),
-runs the stream until everything landed is processed, and returns the table
-the stream maintains.
+Each streams the stored table's own files until all are processed, and returns
+the table that the stream maintains.
 """
 
 from __future__ import annotations
@@ -10,58 +9,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.plans.tables import Tables
-from trackwise.session import run_folder
+from trackwise.session import run_folder, use_utc
 from trackwise.streaming import ingest, state
 
-LANDING_FILES = 8  # files the stored input is landed as, so the stream sees several batches
-
-
-def _land(df: DataFrame, inbox: str) -> None:
-    df.repartition(LANDING_FILES).write.parquet(inbox)
-
 
 def stream_ingest_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the issue-feed pages of ``folder`` continuously; returns the raw issues appended."""
     t = Tables(spark, folder)
     root = run_folder(spark, "stream_ingest_issues")
-    _land(t.issue_pages, f"{root}/inbox")
-    ingest.await_all(ingest.ingest_issue_stream(spark, f"{root}/inbox", t.sync_runs, root))
+    ingest.await_all(ingest.ingest_issue_stream(spark, f"{folder}/issue_pages.parquet", t.sync_runs, root))
     return spark.read.parquet(f"{root}/raw_issues")
 
 
 def stream_ingest_prs(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the PR listing pages of ``folder`` continuously; returns the raw PRs appended."""
-    t = Tables(spark, folder)
+    use_utc(spark)
     root = run_folder(spark, "stream_ingest_prs")
-    _land(t.pr_pages, f"{root}/inbox")
-    ingest.await_all(ingest.ingest_pr_stream(spark, f"{root}/inbox", root))
+    ingest.await_all(ingest.ingest_pr_stream(spark, f"{folder}/pr_pages.parquet", root))
     return spark.read.parquet(f"{root}/raw_prs")
 
 
 def stream_curate_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the raw issues of ``folder`` as a stream; returns the curated table."""
-    t = Tables(spark, folder)
+    use_utc(spark)
     root = run_folder(spark, "stream_curate_issues")
-    _land(t.raw_issues, f"{root}/inbox")
-    ingest.await_all([ingest.curate_issue_stream(spark, f"{root}/inbox", root)])
+    ingest.await_all([ingest.curate_issue_stream(spark, f"{folder}/raw_issues.parquet", root)])
     return spark.read.parquet(f"{root}/issues")
 
 
 def stream_latest_issue_state(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the newest issue snapshots up to date as the raw issues of ``folder`` stream in."""
-    t = Tables(spark, folder)
+    use_utc(spark)
     root = run_folder(spark, "stream_latest_issue_state")
-    _land(t.raw_issues, f"{root}/inbox")
-    ingest.await_all([state.latest_issue_stream(spark, f"{root}/inbox", root)])
+    ingest.await_all([state.latest_issue_stream(spark, f"{folder}/raw_issues.parquet", root)])
     return state.issue_state(spark, f"{root}/issue_state")
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running opened and closed counts per repository and day as raw issues stream in."""
-    t = Tables(spark, folder)
+    use_utc(spark)
     root = run_folder(spark, "stream_daily_counts")
-    _land(t.raw_issues, f"{root}/inbox")
-    ingest.await_all([state.daily_count_stream(spark, f"{root}/inbox", root)])
+    ingest.await_all([state.daily_count_stream(spark, f"{folder}/raw_issues.parquet", root)])
     return state.daily_counts(spark, f"{root}/daily_counts")
 
 

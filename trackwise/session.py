@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write and for streaming checkpoints.
 
-    This is the cluster's ``spark.checkpoint.dir``.  When the session has none
-    (a local run), one is set under the warehouse folder, which on a cluster is
-    shared storage as well.
+    This is the cluster's ``spark.checkpoint.dir``.  When a local session has
+    none, one is set under the warehouse folder.  A cluster needs the setting,
+    since its machines may share no other folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
@@ -29,6 +30,9 @@ def work_root(spark: SparkSession) -> str:
         except Exception:  # sessions without a SparkContext (Spark Connect)
             root = None
     if not root:
+        master = spark.conf.get("spark.master", "local")
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_trackwise_work"
         try:
             spark.sparkContext.setCheckpointDir(root)

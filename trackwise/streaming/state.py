@@ -1,7 +1,9 @@
-"""Keyed state kept as a change table with one partition per merged batch."""
+"""Keyed state: the newest snapshot per issue or PR, and running daily counts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from trackwise.streaming.sources import raw_stream
 BATCH = "merged_batch"
 ISSUE_KEYS = ["repo", "issue_number"]
 PR_KEYS = ["repo", "pr_number"]
+BATCH_SCHEMA = "repo string, tag string, n long, fingerprint decimal(38,0)"
 
 
 def _write_parts(rows: DataFrame, path: str) -> None:
@@ -25,40 +28,62 @@ def _write_parts(rows: DataFrame, path: str) -> None:
     )
 
 
-def merge_snapshots(rows: DataFrame, path: str, keys: list[str], columns: list[str], batch: F.Column) -> None:
-    """Merge snapshot ``rows`` into the state change table at ``path``.
-
-    ``batch`` names each row's batch.  Per batch only the newest row per key
-    is kept, and each batch fully replaces its own partition, so merging a
-    batch again changes nothing and batches may arrive in any order.
-    """
-    tagged = rows.withColumn(BATCH, batch)
-    newest = newest_per_key(tagged, [*keys, BATCH], [*columns, "payload", BATCH])
-    _write_parts(newest, path)
-
-
-def current_state(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The newest row per key across all merged batches."""
-    return newest_per_key(spark.read.parquet(path), keys, [*columns, "payload"]).select(*columns)
+def _version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and folder of the state's newest finished version; 0 and None before the first."""
+    if not _exists(spark, f"{path}/versions"):
+        return 0, None
+    newest = spark.read.parquet(f"{path}/versions").agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
+    return newest["version"], f"{path}/{newest['folder']}"
 
 
-def compact_state(spark: SparkSession, path: str, new_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Rewrite the change table at ``path`` into ``new_path`` with one row per key.
+def merge_snapshots(rows: DataFrame, path: str, keys: list[str], columns: list[str], batches: DataFrame | None = None) -> None:
+    """Merge snapshot ``rows`` into the state table at ``path``, which has one row per key.
 
-    Each newest row keeps its payload (the tie-breaker) and the name of the
-    batch it came from, so merges into ``new_path`` work as before.  A batch
-    whose rows were all superseded is no longer listed as merged; merging it
-    again is harmless, since its rows lose to the newer ones.  ``path`` is
-    left as it is; the caller switches to ``new_path`` once it is written.
+    The stored rows and the new ones are reduced to the newest per key and written
+    as a new version; one more small file then switches readers to it.  Merging rows
+    again changes nothing, and rows may arrive in any order and in any parts.  A
+    stopped merge leaves the version before it in use.  ``batches`` describes what
+    was merged, for :func:`unmerged`.  One merge runs at a time; earlier versions
+    stay until they are deleted by whoever keeps the table.
     """
-    newest = newest_per_key(spark.read.parquet(path), keys, [*columns, "payload", BATCH])
-    _write_parts(newest, new_path)
-    return current_state(spark, new_path, keys, columns)
-
-
-def merged_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The batches already merged, so a restarted merge can skip them."""
-    return spark.read.parquet(path).select(BATCH).distinct()
+    spark = rows.sparkSession
+    number, now = _version(spark, path)
+    folder = f"{number + 1:08d}-{uuid.uuid4().hex}"
+    rows = rows.select(*columns, "payload")
+    if now:
+        rows = rows.unionByName(spark.read.parquet(f"{now}/rows"))
+        known = spark.read.parquet(f"{now}/batches")
+        batches = known if batches is None else batches.unionByName(known.join(batches, ["repo", "tag"], "left_anti"))
+    newest_per_key(rows, keys, [*columns, "payload"]).write.parquet(f"{path}/{folder}/rows")
+    if batches is None:
+        batches = spark.createDataFrame([], BATCH_SCHEMA)
+    batches.write.parquet(f"{path}/{folder}/batches")
+    spark.createDataFrame([(number + 1, folder)], "version int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def current_state(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The newest row per key of everything merged so far."""
+    return spark.read.parquet(f"{_version(spark, path)[1]}/rows").select(*columns)
+
+
+def unmerged(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of batches that aren't in the state yet, and what identifies these batches.
+
+    A batch is what one repository loaded under one tag.  It counts as merged only
+    if its number of rows and the sum of their hashes are as they were then, so rows
+    that join a batch later are merged too.
+    """
+    spark = raw.sparkSession
+    _, now = _version(spark, path)
+    print_ = F.sum(F.xxhash64("payload").cast("decimal(38,0)")).alias("fingerprint")
+    batches = raw.groupBy("repo", "tag").agg(F.count("*").alias("n"), print_)
+    if not now:
+        return raw, batches
+    merged = spark.read.parquet(f"{now}/batches")
+    same = [batches[c].eqNullSafe(merged[c]) for c in ("repo", "tag", "n", "fingerprint")]
+    new = batches.join(merged, same, "left_anti")
+    found = [raw[c].eqNullSafe(new[c]) for c in ("repo", "tag")]
+    return raw.join(new, found, "left_semi"), new
 
 
 def _issue_rows(raw: DataFrame) -> DataFrame:
@@ -73,44 +98,36 @@ def _pr_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def upsert_issue_batches(raw_issues: DataFrame, path: str, skip_merged: bool = True) -> None:
-    """Merge every raw issue batch (by tag) into the issue state at ``path``.
-
-    All batches are merged by one distributed job.  With ``skip_merged``,
-    batches already in the state are left out, so a stopped run resumes.
-    """
-    spark = raw_issues.sparkSession
-    if skip_merged and _exists(spark, path):
-        raw_issues = raw_issues.join(merged_batches(spark, path), raw_issues["tag"] == F.col(BATCH), "left_anti")
-    merge_snapshots(_issue_rows(raw_issues), path, ISSUE_KEYS, LATEST_ISSUE_COLUMNS, F.col("tag"))
+def upsert_issue_batches(raw_issues: DataFrame, path: str) -> None:
+    """Merge the raw issue batches that are new or have changed into the issue state at ``path``."""
+    rows, batches = unmerged(raw_issues, path)
+    merge_snapshots(_issue_rows(rows), path, ISSUE_KEYS, LATEST_ISSUE_COLUMNS, batches)
 
 
-def upsert_pr_batches(raw_prs: DataFrame, path: str, skip_merged: bool = True) -> None:
-    """Merge every raw PR batch (by tag) into the PR state at ``path``."""
-    spark = raw_prs.sparkSession
-    if skip_merged and _exists(spark, path):
-        raw_prs = raw_prs.join(merged_batches(spark, path), raw_prs["tag"] == F.col(BATCH), "left_anti")
-    merge_snapshots(_pr_rows(raw_prs), path, PR_KEYS, LATEST_PR_COLUMNS, F.col("tag"))
+def upsert_pr_batches(raw_prs: DataFrame, path: str) -> None:
+    """Merge the raw PR batches that are new or have changed into the PR state at ``path``."""
+    rows, batches = unmerged(raw_prs, path)
+    merge_snapshots(_pr_rows(rows), path, PR_KEYS, LATEST_PR_COLUMNS, batches)
 
 
 def issue_state(spark: SparkSession, path: str) -> DataFrame:
-    return current_state(spark, path, ISSUE_KEYS, LATEST_ISSUE_COLUMNS)
+    return current_state(spark, path, LATEST_ISSUE_COLUMNS)
 
 
 def pr_state(spark: SparkSession, path: str) -> DataFrame:
-    return current_state(spark, path, PR_KEYS, LATEST_PR_COLUMNS)
+    return current_state(spark, path, LATEST_PR_COLUMNS)
 
 
 def latest_issue_stream(spark: SparkSession, inbox: str, root: str, available_now: bool = True) -> StreamingQuery:
     """Keep the newest snapshot per issue in ``root/issue_state`` as raw rows land in ``inbox``.
 
-    Each micro-batch is merged as its own batch; rows of any lateness are
-    merged, and the newest-wins rule makes arrival order irrelevant.
+    Rows of any lateness are merged, and the newest-wins rule makes arrival order
+    and replays irrelevant.
     """
     state = f"{root}/issue_state"
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_snapshots(_issue_rows(batch), state, ISSUE_KEYS, LATEST_ISSUE_COLUMNS, F.lit(f"epoch-{epoch:012d}"))
+        merge_snapshots(_issue_rows(batch), state, ISSUE_KEYS, LATEST_ISSUE_COLUMNS)
 
     return _start(raw_stream(spark, inbox), merge, f"{root}/_checkpoints/issue_state", available_now)
 
