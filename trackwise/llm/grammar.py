@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAST_COUNT = 12
-MOST_ROUNDS = 6
+MOST_ROUNDS = 12
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 18
 
@@ -67,7 +67,8 @@ def compress(ids: np.ndarray, first: int) -> Grammar:
     """Replace pairs that come at least twelve times by rules, until few are left.
 
     Each round gives every frequent pair a rule.  Where two overlap, the more
-    frequent one is replaced.
+    frequent one is replaced; among equals the choice is mixed, so that repeated
+    passages shrink by a third or more in each round.
     """
     sequence, rules, lengths, rounds = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.int64), []
     for _ in range(MOST_ROUNDS):
@@ -77,7 +78,8 @@ def compress(ids: np.ndarray, first: int) -> Grammar:
         if not len(places):
             break
         rank = np.zeros(len(sequence) + 1, np.int64)  # the last place stays 0 and stands before the first one
-        rank[places] = (kinds[which, 1].astype(np.int64) << 32) + which + 1
+        mixed = ((which + 1).astype(np.uint64) * _SPREAD >> np.uint64(33)).astype(np.int64)
+        rank[places] = (kinds[which, 1].astype(np.int64) << 32) + 2 * mixed + places % 2
         own, left, right = rank[places], rank[places - 1], rank[places + 1]
         taken = (own > left) & (own >= right)
         places, which = places[taken], which[taken]
