@@ -7,6 +7,8 @@ text's signature.  A change in one place alters only the chunks around it.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -118,6 +120,13 @@ def likenesses(left: list[str], right: list[str]) -> np.ndarray:
     return best
 
 
+_COMPARED = pa.schema(
+    [("doc_id", pa.int64()), ("n_chars", pa.int64())]
+    + [(name, pa.string()) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    + [("near_edited", pa.float64()), ("near_next", pa.float64())]
+)
+
+
 @F.arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([fingerprint_of(t.as_py() or "") for t in texts], pa.string())
@@ -144,20 +153,21 @@ def compare_versions(documents: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id``, ``text``, ``edited_text`` and ``next_text``; null
     texts count as empty.  ``near_edited`` and ``near_next`` compare fingerprints only.
     """
-    prints = documents.select(
-        "doc_id",
-        F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprint(F.col("edited_text")).alias("edited_fingerprint"),
-        fingerprint(F.col("next_text")).alias("next_fingerprint"),
-    )
-    return prints.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+
+    def compare(batches):
+        for batch in batches:
+            rows = []
+            for doc_id, text, edited, following in zip(*(batch[name] for name in ("doc_id", "text", "edited_text", "next_text"))):
+                text, edited = text.as_py() or "", edited.as_py() or ""
+                prints = [fingerprint_of(t) for t in (text, edited, following.as_py() or "")]
+                rows.append((doc_id.as_py(), len(text), sha256(edited.encode()).hexdigest(), *prints))
+            if not rows:
+                continue
+            *columns, following = (list(c) for c in zip(*rows))
+            columns += [likenesses(columns[3], columns[4]), likenesses(columns[3], following)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COMPARED)], schema=_COMPARED)
+
+    schema = (
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )
+    return documents.select("doc_id", "text", "edited_text", "next_text").mapInArrow(compare, schema)
