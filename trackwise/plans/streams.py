@@ -1,7 +1,8 @@
 """Streaming and incremental-merge entry points over a folder of stored tables.
 
 Each streams the stored table's own files until all are processed, and returns
-the table that the stream maintains.
+the table that the stream maintains.  A stored table may be one file or a folder of
+files; the pattern after its name lets a stream read either.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def stream_ingest_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the issue-feed pages of ``folder`` continuously; returns the raw issues appended."""
     t = Tables(spark, folder)
     root = run_folder(spark, "stream_ingest_issues")
-    ingest.await_all(ingest.ingest_issue_stream(spark, f"{folder}/issue_pages.parquet", t.sync_runs, root))
+    ingest.await_all(ingest.ingest_issue_stream(spark, f"{folder}/issue_pages.parquet*", t.sync_runs, root))
     return spark.read.parquet(f"{root}/raw_issues")
 
 
@@ -25,7 +26,7 @@ def stream_ingest_prs(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the PR listing pages of ``folder`` continuously; returns the raw PRs appended."""
     use_utc(spark)
     root = run_folder(spark, "stream_ingest_prs")
-    ingest.await_all(ingest.ingest_pr_stream(spark, f"{folder}/pr_pages.parquet", root))
+    ingest.await_all(ingest.ingest_pr_stream(spark, f"{folder}/pr_pages.parquet*", root))
     return spark.read.parquet(f"{root}/raw_prs")
 
 
@@ -33,7 +34,7 @@ def stream_curate_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the raw issues of ``folder`` as a stream; returns the curated table."""
     use_utc(spark)
     root = run_folder(spark, "stream_curate_issues")
-    ingest.await_all([ingest.curate_issue_stream(spark, f"{folder}/raw_issues.parquet", root)])
+    ingest.await_all([ingest.curate_issue_stream(spark, f"{folder}/raw_issues.parquet*", root)])
     return spark.read.parquet(f"{root}/issues")
 
 
@@ -41,7 +42,7 @@ def stream_latest_issue_state(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the newest issue snapshots up to date as the raw issues of ``folder`` stream in."""
     use_utc(spark)
     root = run_folder(spark, "stream_latest_issue_state")
-    ingest.await_all([state.latest_issue_stream(spark, f"{folder}/raw_issues.parquet", root)])
+    ingest.await_all([state.latest_issue_stream(spark, f"{folder}/raw_issues.parquet*", root)])
     return state.issue_state(spark, f"{root}/issue_state")
 
 
@@ -49,7 +50,7 @@ def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running opened and closed counts per repository and day as raw issues stream in."""
     use_utc(spark)
     root = run_folder(spark, "stream_daily_counts")
-    ingest.await_all([state.daily_count_stream(spark, f"{folder}/raw_issues.parquet", root)])
+    ingest.await_all([state.daily_count_stream(spark, f"{folder}/raw_issues.parquet*", root)])
     return state.daily_counts(spark, f"{root}/daily_counts")
 
 
