@@ -43,3 +43,12 @@ def test_history_covers_every_monday(spark, sf0001):
     assert len(rows) == 18
     latest = next(r for r in rows if str(r.as_of) == "2025-06-30")
     assert json.loads(latest.json_report) == json.loads(reports.digest_report(spark, sf0001).collect()[0].json_report)
+
+
+def test_repository_digests_state_their_own_figures(spark, sf0001):
+    rows = reports.repo_digest_summaries(spark, sf0001)
+    weeks = {r["repo"]: json.loads(r["json_report"]) for r in reports.repo_week_reports(spark, sf0001).collect()}
+    texts = {r["repo"]: r["text"] if "text" in r else r["markdown"] for r in rows.collect()}
+    assert texts.keys() == weeks.keys()
+    for repo, report in weeks.items():
+        assert f"issues closed {report['issues_closed']}, prs merged {report['prs_merged']}" in texts[repo]

@@ -56,6 +56,7 @@ CASES = [
     (reports.open_issue_age, people_sql.OPEN_ISSUE_AGE_SQL),
     (reports.time_to_close_monthly, people_sql.TIME_TO_CLOSE_MONTHLY_SQL),
     (reports.stale_open_issues, people_sql.STALE_OPEN_ISSUES_SQL),
+    (reports.issue_lifetime_histogram, snapshots_sql.LIFETIME_HISTOGRAM_SQL),
     (reports.new_contributors, people_sql.NEW_CONTRIBUTORS_SQL),
     (reports.top_repos_weekly, people_sql.TOP_REPOS_WEEKLY_SQL),
     (reports.issue_state_changes, snapshots_sql.ISSUE_STATE_CHANGES_SQL),

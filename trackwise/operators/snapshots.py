@@ -125,8 +125,15 @@ def stale_open_issues(latest_issues: DataFrame, as_of) -> DataFrame:
     )
 
 
+def lifetime_histogram(latest_issues: DataFrame) -> DataFrame:
+    """Closed issues per repository and whole days open; closed before created counts negative."""
+    closed = latest_issues.filter(F.col("created_at").isNotNull() & F.col("closed_at").isNotNull())
+    days = whole_days(F.col("created_at"), F.col("closed_at")).alias("days_open")
+    return closed.groupBy("repo", days).agg(F.count("*").alias("issues"))
+
+
 __all__ = [
     "ISSUE_COLUMNS", "PR_COLUMNS", "LATEST_ISSUE_COLUMNS", "LATEST_PR_COLUMNS",
     "newest_per_key", "latest_issue_snapshot", "latest_pr_snapshot",
-    "issue_state_changes", "reopened_issues", "stale_open_issues",
+    "issue_state_changes", "reopened_issues", "stale_open_issues", "lifetime_histogram",
 ]

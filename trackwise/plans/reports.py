@@ -210,6 +210,11 @@ def stale_open_issues(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -
     return snapshots.stale_open_issues(Tables(spark, folder).latest_issues, as_of)
 
 
+def issue_lifetime_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed issues per repository, counted by the whole days they were open."""
+    return snapshots.lifetime_histogram(Tables(spark, folder).latest_issues)
+
+
 def new_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly authors filing their first issue or PR in a repository."""
     t = Tables(spark, folder)
