@@ -82,7 +82,7 @@ def test_saved_page_files_explode_in_order(spark, scratch):
     files = pages.read_page_files(spark, folder)
     assert files.count() == 3
     records = pages.explode_records(files, "file").select(
-        F.element_at(F.split("file", "/"), -1).alias("name"), "position", F.to_json("record").alias("record")
+        F.element_at(F.split("file", "/"), -1).alias("name"), "position", "record"
     )
     got = sorted((r.name, r.position, r.record) for r in records.collect())
     assert got == [("p1.json", 1, '{"number":1}'), ("p1.json", 2, '{"number":2,"pull_request":null}')]

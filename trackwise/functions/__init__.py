@@ -12,21 +12,17 @@ from trackwise.functions.calendar import (
 )
 from trackwise.functions.json import (
     has_key,
-    is_object,
     json_array,
     label_names,
-    parse,
-    parsed_rows,
-    scalar_text,
-    text_at,
+    scalar_or_null,
     typed_rows,
+    whole_value,
 )
 from trackwise.functions.stats import lower_median
 from trackwise.functions.values import integer_or_null, offset_time, utc_time
 
 __all__ = [
     "midnight", "monday", "org_of", "whole_days", "whole_hours", "window_start",
-    "has_key", "is_object", "json_array", "label_names", "parse", "parsed_rows", "scalar_text", "text_at",
-    "typed_rows",
+    "has_key", "json_array", "label_names", "scalar_or_null", "typed_rows", "whole_value",
     "lower_median", "integer_or_null", "offset_time", "utc_time",
 ]

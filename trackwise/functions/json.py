@@ -1,92 +1,72 @@
 """Reading fields out of JSON text.
 
-Two ways, each parsing a record once.  :func:`typed_rows` reads a known set of
-fields with ``from_json`` and a schema listing only those fields, which is the
-fast path for curation.  :func:`parse` and :func:`parsed_rows` turn the text
-into a VARIANT (``try_parse_json``, strict: truncated or otherwise invalid text
-gives NULL), for when the JSON itself matters: whether a key is present even
-with a null value, whether a value is a scalar, or writing a record back out.
+Every reader uses ``from_json``, so all of them agree on what a record says.  A
+text counts only when it is one whole JSON value of the expected kind with
+nothing after it.  The parser doesn't check that by itself: it keeps the fields
+it read before the text was cut, and ignores what follows the value.  So texts
+are read as the single element of an array, which fails in both cases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
-
-
-def parsed_rows(df, text: str = "payload", name: str = "_v", keep: tuple[str, ...] = ()):
-    """``df`` with ``text`` parsed once into the VARIANT column ``name``.
-
-    The parse is emitted through a one-element generator.  Predicates on the
-    parsed fields are then evaluated above it instead of being pushed below,
-    where the optimizer would copy the parse into the filter and parse each
-    record again for every field the filter reads.
-    """
-    return df.select(*keep, F.explode(F.array(parse(F.col(text)))).alias(name))
+# Standard JSON only: no single-quoted strings and no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# Strict JSON for typed reads: no single-quoted strings and no NaN/Infinity,
-# so only standard JSON parses.
-CORRUPT = "_invalid"
-STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+def whole_value(text: Column, schema: str) -> Column:
+    """``text`` read as one JSON value of ``schema``; NULL when it is anything else."""
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT_JSON)
+    return F.element_at(F.transform(F.array(read), lambda values: F.when(F.size(values) == 1, values[0])), 1)
 
 
-def typed_rows(df, schema: str, text: str = "payload", name: str = "_r", keep: tuple[str, ...] = ()):
+def typed_rows(df: DataFrame, schema: str, text: str = "payload", name: str = "_r", keep: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with ``text`` read once into the struct column ``name`` of ``schema``.
 
-    For reading a known set of fields, ``from_json`` with a schema that lists
-    only those fields is the fast path: the parser skips everything else, such
-    as long issue bodies, instead of materialising it.  Text that is not valid
-    JSON gives NULL, wherever it is cut: rows the parser complains about are
-    parsed once more to tell invalid text from a field of another type.  A field of an unexpected type is NULL while
-    the other fields keep their values.  String leaves receive numbers in their
-    JSON spelling, and objects as JSON text.  As in :func:`parsed_rows`, the
-    parse sits behind a one-element generator, so pushed-down filters do not
-    repeat it.
+    The schema lists only the fields to read, and the parser skips everything
+    else, such as long issue bodies.  Text that is not one JSON object gives
+    NULL.  A field of an unexpected type is NULL while the other fields keep
+    their values.  String fields receive numbers as text, and objects and
+    arrays as JSON text.  The parse sits behind a one-element generator:
+    predicates on the fields stay above it, where otherwise the optimizer would
+    push them down and parse each record again for every field they read.
     """
-    read = F.from_json(F.col(text), schema[:-1] + f",{CORRUPT}:string>", {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT})
-    valid = F.transform(F.array(read), lambda r: F.when(r[CORRUPT].isNull() | parse(F.col(text)).isNotNull(), r))
-    return df.select(*keep, F.explode(valid).alias(name))
+    return df.select(*keep, F.explode(F.array(whole_value(F.col(text), schema))).alias(name))
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object (false for arrays, scalars, NULL)."""
-    return F.try_variant_get(v, "$", "struct<__object_probe:int>").isNotNull()
+def json_array(text: Column) -> Column:
+    """The elements of a JSON array, each as JSON text; NULL when ``text`` is not an array."""
+    return whole_value(text, "array<string>")
 
 
-def text_at(v: Column, path: str) -> Column:
-    """The value at ``path`` as text: strings unquoted, numbers and booleans in
-    their JSON spelling, objects and arrays as JSON; NULL when missing or null."""
-    return F.try_variant_get(v, path, "string")
+def has_key(record: Column, key: str) -> Column:
+    """True when the JSON object ``record`` has ``key``, even with the value null."""
+    return F.coalesce(F.array_contains(F.json_object_keys(record), key), F.lit(False))
 
 
-def scalar_text(v: Column, path: str) -> Column:
-    """Like :func:`text_at`, but NULL when the value is an object or an array."""
-    node = F.try_variant_get(v, path, "variant")
-    kind = F.schema_of_variant(node)
-    return F.when(
-        ~(kind.startswith("OBJECT") | kind.startswith("ARRAY")),
-        F.try_variant_get(node, "$", "string"),
-    )
+def scalar_or_null(value: Column, text: Column, path: str) -> Column:
+    """``value``, read as a string from ``path`` of the JSON ``text``, unless an object or array stands there.
 
+    Only values that start like one need a second look at the record.
+    """
 
-def has_key(v: Column, path: str) -> Column:
-    """True when the key at ``path`` exists, even if its value is JSON null."""
-    return F.coalesce(F.try_variant_get(v, path, "variant").isNotNull(), F.lit(False))
-
+    def holds(kind: str) -> Column:
+        keys = path.split(".")
+        schema = kind
+        for key in reversed(keys):
+            schema = f"struct<{key}:{schema}>"
+        found = F.from_json(text, schema, STRICT_JSON)
+        for key in keys:
+            found = found[key]
+        return found.isNotNull()
 
-def json_array(v: Column, path: str = "$") -> Column:
-    """The JSON array at ``path`` as ``array<variant>``; NULL when it is not an array."""
-    return F.try_variant_get(v, path, "array<variant>")
+    return F.when(~value.rlike(r"^[\[{]"), value).when(~(holds("array<string>") | holds("map<string,string>")), value)
 
 
-def label_names(v: Column, path: str = "$.labels") -> Column:
-    """Names of the label objects at ``path`` in order, skipping elements
-    without a name; an empty array when the labels are missing."""
-    names = F.transform(json_array(v, path), lambda label: text_at(label, "$.name"))
-    return F.coalesce(F.filter(names, lambda name: name.isNotNull()), F.array().cast("array<string>"))
+def label_names(labels: Column) -> Column:
+    """Names of an array of label structs in order, skipping those without a name;
+    an empty array when there are no labels."""
+    names = F.filter(F.transform(labels, lambda label: label["name"]), lambda name: name.isNotNull())
+    return F.coalesce(names, F.array().cast("array<string>"))

@@ -7,10 +7,10 @@ narrow projection, so it runs in the scan's tasks with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.functions.json import label_names, parsed_rows, scalar_text, typed_rows
+from trackwise.functions.json import label_names, scalar_or_null, typed_rows
 from trackwise.functions.values import integer_or_null, offset_time, utc_time
 
 ISSUE_COLUMNS = [
@@ -26,16 +26,16 @@ PR_COLUMNS = [
 ]
 
 
-def _parsed(raw: DataFrame, *keep: str) -> DataFrame:
-    return parsed_rows(raw, keep=keep)
-
-
 # The payload fields typed curation reads; every leaf is read as text and typed afterwards.
 ISSUE_FIELDS = (
     "struct<number:string,title:string,state:string,created_at:string,closed_at:string,updated_at:string,"
     "labels:array<struct<name:string>>,user:struct<login:string>,assignee:struct<login:string>,"
     "repository:struct<full_name:string>>"
 )
+BASIC_FIELDS = (
+    "struct<id:string,number:string,state:string,title:string,user:struct<login:string>,html_url:string,"
+    "created_at:string,closed_at:string,labels:array<struct<name:string>>>"
+)
 PR_FIELDS = (
     "struct<number:string,title:string,state:string,created_at:string,merged_at:string,closed_at:string,"
     "updated_at:string,user:struct<login:string>,additions:string,deletions:string,changed_files:string,"
@@ -43,11 +43,6 @@ PR_FIELDS = (
 )
 
 
-def _names(labels: Column) -> Column:
-    names = F.filter(F.transform(labels, lambda label: label["name"]), lambda name: name.isNotNull())
-    return F.coalesce(names, F.array().cast("array<string>"))
-
-
 def curate_issues(raw: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed issues.
 
@@ -67,7 +62,7 @@ def curate_issues(raw: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
         utc_time(r["created_at"]).alias("created_at"),
         utc_time(r["closed_at"]).alias("closed_at"),
         utc_time(r["updated_at"]).alias("updated_at"),
-        _names(r["labels"]).alias("labels"),
+        label_names(r["labels"]).alias("labels"),
         r["user"]["login"].alias("author"),
         r["assignee"]["login"].alias("assignee"),
         *[c for c in ("tag", "payload") if c in keep],
@@ -80,21 +75,28 @@ def curate_issues(raw: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
 def curate_issues_basic(raw: DataFrame) -> DataFrame:
     """Basic issue curation, the table the daily aggregation stores.
 
-    Ids and numbers stay text in their JSON spelling (so ``"x"`` and ``12.5``
+    Ids and numbers stay text as the record spells them (so ``"x"`` and ``12.5``
     survive), non-scalar values are NULL, times accept a numeric offset and are
     converted to UTC, and there is no repository column.
     """
-    v = F.col("_v")
-    return _parsed(raw).select(
-        scalar_text(v, "$.id").alias("issue_id"),
-        scalar_text(v, "$.number").alias("number"),
-        scalar_text(v, "$.state").alias("state"),
-        scalar_text(v, "$.title").alias("title"),
-        scalar_text(v, "$.user.login").alias("author"),
-        scalar_text(v, "$.html_url").alias("html_url"),
-        offset_time(scalar_text(v, "$.created_at")).alias("created_at"),
-        offset_time(scalar_text(v, "$.closed_at")).alias("closed_at"),
-        label_names(v).alias("labels"),
+    r = F.col("_r")
+
+    def scalar(path: str):
+        value = r
+        for key in path.split("."):
+            value = value[key]
+        return scalar_or_null(value, F.col("payload"), path)
+
+    return typed_rows(raw, BASIC_FIELDS, keep=("payload",)).select(
+        scalar("id").alias("issue_id"),
+        scalar("number").alias("number"),
+        scalar("state").alias("state"),
+        scalar("title").alias("title"),
+        scalar("user.login").alias("author"),
+        scalar("html_url").alias("html_url"),
+        offset_time(r["created_at"]).alias("created_at"),
+        offset_time(r["closed_at"]).alias("closed_at"),
+        label_names(r["labels"]).alias("labels"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwise.functions.calendar import window_start
-from trackwise.functions.json import is_object, parsed_rows, text_at
+from trackwise.functions.json import typed_rows
 from trackwise.functions.values import INTEGER_PATTERN, UTC_TIME_PATTERN, integer_or_null, utc_time
 
 
@@ -21,14 +21,16 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
     return F.filter(flagged, lambda r: r.isNotNull())
 
 
-def _quarantine(raw: DataFrame, checks) -> DataFrame:
-    v = F.col("_v")
-    parsed = parsed_rows(raw, keep=("payload", "repo", "tag"))
-    valid = is_object(v)
-    body = checks(v)
-    reasons = F.when(~valid, F.array(F.lit("invalid_json"))).otherwise(_reasons(body))
+def _texts(fields) -> str:
+    return "struct<" + ",".join(f"{name}:string" for name in fields) + ">"
+
+
+def _failing(raw: DataFrame, fields, checks) -> DataFrame:
+    r = F.col("_r")
+    reasons = F.when(r.isNull(), F.array(F.lit("invalid_json"))).otherwise(_reasons(checks(r)))
     return (
-        parsed.select("payload", "repo", "tag", reasons.alias("reasons"))
+        typed_rows(raw, _texts(fields), keep=("payload", "repo", "tag"))
+        .select("payload", "repo", "tag", reasons.alias("reasons"))
         .filter(F.size("reasons") > 0)
     )
 
@@ -36,9 +38,8 @@ def _quarantine(raw: DataFrame, checks) -> DataFrame:
 def validate_raw_issues(raw_issues: DataFrame) -> DataFrame:
     """Raw issue rows that would curate badly, with every failed check in order."""
 
-    def checks(v):
-        number = text_at(v, "$.number")
-        created, closed = text_at(v, "$.created_at"), text_at(v, "$.closed_at")
+    def checks(r):
+        number, created, closed = (r[k] for k in ("number", "created_at", "closed_at"))
         created_t, closed_t = utc_time(created), utc_time(closed)
         return [
             ("bad_number", integer_or_null(number).isNull()),
@@ -47,17 +48,16 @@ def validate_raw_issues(raw_issues: DataFrame) -> DataFrame:
             ("closed_before_created", F.coalesce(closed_t < created_t, F.lit(False))),
         ]
 
-    return _quarantine(raw_issues, checks)
+    return _failing(raw_issues, ISSUE_FIELDS, checks)
 
 
 def validate_raw_prs(raw_prs: DataFrame) -> DataFrame:
     """Raw pull-request rows that would curate badly, with every failed check in order."""
 
-    def checks(v):
-        number = text_at(v, "$.number")
-        created, closed, merged = (text_at(v, f"$.{k}") for k in ("created_at", "closed_at", "merged_at"))
+    def checks(r):
+        number, created, closed, merged = (r[k] for k in ("number", "created_at", "closed_at", "merged_at"))
         created_t, merged_t = utc_time(created), utc_time(merged)
-        sizes = [text_at(v, f"$.{k}") for k in ("additions", "deletions", "changed_files")]
+        sizes = [r[k] for k in ("additions", "deletions", "changed_files")]
         bad_size = F.lit(False)
         for s in sizes:
             bad_size = bad_size | (s.isNotNull() & integer_or_null(s).isNull())
@@ -70,7 +70,7 @@ def validate_raw_prs(raw_prs: DataFrame) -> DataFrame:
             ("merged_before_created", F.coalesce(merged_t < created_t, F.lit(False))),
         ]
 
-    return _quarantine(raw_prs, checks)
+    return _failing(raw_prs, PR_FIELDS, checks)
 
 
 ISSUE_FIELDS = {"number": "integer", "created_at": "time", "closed_at": "time"}
@@ -88,10 +88,10 @@ def parse_failure_summary(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFram
     """
 
     def one(raw: DataFrame, table: str, fields: dict) -> DataFrame:
-        parsed = parsed_rows(raw).filter(F.col("_v").isNotNull())
+        parsed = typed_rows(raw, _texts(fields)).filter(F.col("_r").isNotNull())
         aggs = []
         for name, kind in fields.items():
-            value = text_at(F.col("_v"), f"$.{name}")
+            value = F.col("_r")[name]
             ok = integer_or_null(value).isNotNull() if kind == "integer" else utc_time(value).isNotNull()
             aggs += [
                 F.count_if(_present(value)).alias(f"{name}__present"),
@@ -141,13 +141,9 @@ def late_records(raw_issues: DataFrame, sync_runs: DataFrame) -> DataFrame:
     The batch table has one row per (repo, tag) and is joined on those keys;
     Spark broadcasts it when its measured size allows.
     """
-    v = F.col("_v")
-    parsed = parsed_rows(raw_issues, keep=("repo", "tag")).filter(F.col("_v").isNotNull())
-    typed = parsed.select(
-        "repo",
-        "tag",
-        integer_or_null(text_at(v, "$.number")).alias("issue_number"),
-        utc_time(text_at(v, "$.updated_at")).alias("updated_at"),
+    r = F.col("_r")
+    typed = typed_rows(raw_issues, _texts(["number", "updated_at"]), keep=("repo", "tag")).select(
+        "repo", "tag", integer_or_null(r["number"]).alias("issue_number"), utc_time(r["updated_at"]).alias("updated_at")
     )
     return (
         typed.join(batch_windows(sync_runs), ["repo", "tag"])
@@ -159,14 +155,16 @@ def late_records(raw_issues: DataFrame, sync_runs: DataFrame) -> DataFrame:
 def repo_name_mismatches(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFrame:
     """Raw rows whose requested repository differs from the record's own name."""
 
-    def one(raw: DataFrame, kind: str, path: str) -> DataFrame:
-        recorded = text_at(F.col("_v"), path)
-        return parsed_rows(raw, keep=("repo",)).select(
+    def one(raw: DataFrame, kind: str, schema: str, recorded: Column) -> DataFrame:
+        return typed_rows(raw, schema, keep=("repo",)).select(
             F.lit(kind).alias("kind"), F.col("repo").alias("requested"), recorded.alias("recorded")
         )
 
-    rows = one(raw_issues, "issues", "$.repository.full_name").unionByName(
-        one(raw_prs, "prs", "$.base.repo.full_name")
+    r = F.col("_r")
+    rows = one(
+        raw_issues, "issues", "struct<repository:struct<full_name:string>>", r["repository"]["full_name"]
+    ).unionByName(
+        one(raw_prs, "prs", "struct<base:struct<repo:struct<full_name:string>>>", r["base"]["repo"]["full_name"])
     )
     return (
         rows.filter(F.col("recorded").isNotNull() & (F.col("requested") != F.col("recorded")))

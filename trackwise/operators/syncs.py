@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwise.functions.calendar import window_start
-from trackwise.sources.pages import page_array, classify_feed_records
+from trackwise.sources.pages import classify_feed_records
 
 
 def ingest_counts(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFrame:
@@ -21,29 +21,21 @@ def feed_filter_counts(issue_pages: DataFrame, sync_runs: DataFrame) -> DataFram
     """Per run: pages, unreadable pages, and how the feed's records split into
     pull requests, records outside the window and kept issues.
 
-    Page counts come from the pages; record counts from the exploded records.
-    Both are aggregated per run and joined on ``run_id``.
+    Pages are parsed once: a page without records stays as one row without a position.
     """
-    pages = issue_pages.groupBy("run_id").agg(
-        F.count("*").alias("pages"), F.count_if(page_array(F.col("body")).isNull()).alias("unreadable_pages")
-    )
-    records = (
-        classify_feed_records(issue_pages, sync_runs)
+    is_record = F.col("position").isNotNull()
+    return (
+        classify_feed_records(issue_pages, sync_runs, every_page=True)
         .groupBy("run_id")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if("is_pr").alias("prs"),
-            F.count_if(~F.col("is_pr") & ~F.col("in_window")).alias("outside_window"),
-            F.count_if(~F.col("is_pr") & F.col("in_window")).alias("kept"),
+            F.count_if(~is_record | (F.col("position") == 1)).alias("pages"),
+            F.count_if(~F.col("readable")).alias("unreadable_pages"),
+            F.count("position").alias("records"),
+            F.count_if(is_record & F.col("is_pr")).alias("prs"),
+            F.count_if(is_record & ~F.col("is_pr") & ~F.col("in_window")).alias("outside_window"),
+            F.count_if(is_record & ~F.col("is_pr") & F.col("in_window")).alias("kept"),
         )
     )
-    zero = F.lit(0).cast("long")
-    return pages.join(records, "run_id", "left").select(
-        "run_id",
-        "pages",
-        "unreadable_pages",
-        *[F.coalesce(c, zero).alias(c) for c in ("records", "prs", "outside_window", "kept")],
-    )
 
 
 def tag_collisions(sync_runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwise.functions.calendar import window_start
-from trackwise.functions.json import has_key, json_array, parse, text_at
+from trackwise.functions.json import has_key, json_array, whole_value
 from trackwise.functions.values import utc_time
 
 
@@ -28,8 +28,8 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_array(body: Column) -> Column:
-    """The page's records as ``array<variant>``; NULL when unreadable."""
-    return json_array(parse(body))
+    """The page's records, each as JSON text; NULL when unreadable."""
+    return json_array(body)
 
 
 def unreadable_pages(pages: DataFrame, kind: str) -> DataFrame:
@@ -42,7 +42,7 @@ def unreadable_pages(pages: DataFrame, kind: str) -> DataFrame:
 def explode_records(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per record of every readable page.
 
-    Adds ``position`` (1-based), ``record`` (variant) and keeps the page
+    Adds ``position`` (1-based) and ``record`` (JSON text), and keeps the page
     columns named in ``keep``.
     """
     return pages.select(*keep, F.posexplode(page_array(F.col("body"))).alias("pos", "record")).select(
@@ -63,14 +63,25 @@ def page_records(issue_pages: DataFrame, pr_pages: DataFrame) -> DataFrame:
             "run_id",
             "page",
             "position",
-            F.to_json("record").alias("record"),
-            has_key(F.col("record"), "$.pull_request").alias("has_pull_request"),
+            "record",
+            has_key(F.col("record"), "pull_request").alias("has_pull_request"),
         )
 
     return one(issue_pages, "issues").unionByName(one(pr_pages, "prs"))
 
 
-def classify_feed_records(issue_pages: DataFrame, sync_runs: DataFrame) -> DataFrame:
+def page_outcomes(pages: DataFrame, *keep: str) -> DataFrame:
+    """Like :func:`explode_records`, with one row also for a page without records.
+
+    ``readable`` tells an empty page from an unreadable one; both have no ``position``.
+    """
+    parsed = pages.select(*keep, F.explode(F.array(page_array(F.col("body")))).alias("records"))
+    return parsed.select(
+        *keep, F.col("records").isNotNull().alias("readable"), F.posexplode_outer("records").alias("pos", "record")
+    ).select(*keep, "readable", (F.col("pos") + 1).cast("int").alias("position"), "record")
+
+
+def classify_feed_records(issue_pages: DataFrame, sync_runs: DataFrame, *, every_page: bool = False) -> DataFrame:
     """Issue-feed records with their run's window and how the feed filter treats them.
 
     ``is_pr``: the record has a ``pull_request`` key.  ``in_window``: its
@@ -78,16 +89,19 @@ def classify_feed_records(issue_pages: DataFrame, sync_runs: DataFrame) -> DataF
     ``sync_runs`` is on ``run_id``; the run table has one small row per sync, so
     Spark broadcasts it when its measured size allows and shuffles otherwise.
     A page whose run is unknown has no window, so none of its records is kept.
+    With ``every_page``, pages without records have a row too (see :func:`page_outcomes`).
     """
     runs = sync_runs.select("run_id", window_start(F.col("since"), F.col("started_at")).alias("window_start"))
-    records = explode_records(issue_pages.join(runs, "run_id", "left"), "run_id", "repo", "tag", "window_start")
-    updated = utc_time(text_at(F.col("record"), "$.updated_at"))
+    explode = page_outcomes if every_page else explode_records
+    records = explode(issue_pages.join(runs, "run_id", "left"), "run_id", "repo", "tag", "window_start")
+    updated = utc_time(whole_value(F.col("record"), "struct<updated_at:string>")["updated_at"])
     return records.select(
         "run_id",
         "repo",
         "tag",
+        *(["readable", "position"] if every_page else []),
         "record",
-        has_key(F.col("record"), "$.pull_request").alias("is_pr"),
+        has_key(F.col("record"), "pull_request").alias("is_pr"),
         F.coalesce(updated >= F.col("window_start"), F.lit(False)).alias("in_window"),
     )
 
@@ -100,12 +114,12 @@ def ingest_issues(issue_pages: DataFrame, sync_runs: DataFrame, *, with_run: boo
     hide the issues on page 2.
     """
     kept = classify_feed_records(issue_pages, sync_runs).filter(~F.col("is_pr") & F.col("in_window"))
-    cols = [F.to_json("record").alias("payload"), "repo", "tag"]
+    cols = [F.col("record").alias("payload"), "repo", "tag"]
     return kept.select(*cols, "run_id") if with_run else kept.select(*cols)
 
 
 def ingest_prs(pr_pages: DataFrame, *, with_run: bool = False) -> DataFrame:
     """Pull-request listing pages to raw PR rows, every record kept."""
     records = explode_records(pr_pages, "run_id", "repo", "tag")
-    cols = [F.to_json("record").alias("payload"), "repo", "tag"]
+    cols = [F.col("record").alias("payload"), "repo", "tag"]
     return records.select(*cols, "run_id") if with_run else records.select(*cols)
