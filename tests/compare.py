@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_issues", "raw_prs", "issue_pages", "pr_pages", "sync_runs"]
+TABLES = ["raw_issues", "raw_prs", "raw_pr_activity", "issue_pages", "pr_pages", "sync_runs"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -113,5 +113,5 @@ def test_markdown_digests_round_trip(spark, scratch):
     path = os.path.join(scratch, "digests")
     write_markdown(digests, path)
     write_markdown(digests.filter("report_date = '2025-06-30'"), path)  # rewriting a date replaces only it
-    got = {(r.report_date, r.text.rstrip("\n")) for r in read_markdown(spark, path).collect()}
-    assert got == {(dt.date(2025, 6, 30), "# Digest\n\n- one\n- two"), (dt.date(2025, 6, 23), "# Earlier")}
+    got = {(r.report_date, r.text) for r in read_markdown(spark, path).collect()}
+    assert got == {(dt.date(2025, 6, 30), "# Digest\n\n- one\n- two\n"), (dt.date(2025, 6, 23), "# Earlier\n")}

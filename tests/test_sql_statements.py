@@ -15,6 +15,7 @@ from trackwise.operators import (
     people_sql,
     pulls_sql,
     quality_sql,
+    reviews_sql,
     snapshots_sql,
     syncs_sql,
 )
@@ -51,6 +52,9 @@ CASES = [
     (reports.pr_size_weekly, pulls_sql.PR_SIZE_WEEKLY_SQL),
     (reports.pr_flow_weekly, pulls_sql.PR_FLOW_WEEKLY_SQL),
     (reports.open_pr_age, pulls_sql.OPEN_PR_AGE_SQL),
+    (jobs.curate_pr_activity_job, reviews_sql.PR_ACTIVITY_SQL),
+    (reports.pr_review_latency, reviews_sql.REVIEW_LATENCY_SQL),
+    (reports.review_latency_weekly, reviews_sql.REVIEW_LATENCY_WEEKLY_SQL),
     (reports.author_weekly_activity, people_sql.AUTHOR_WEEKLY_ACTIVITY_SQL),
     (reports.assignee_open_load, people_sql.ASSIGNEE_OPEN_LOAD_SQL),
     (reports.open_issue_age, people_sql.OPEN_ISSUE_AGE_SQL),
@@ -70,8 +74,8 @@ CASES = [
     (reports.tag_collisions, syncs_sql.TAG_COLLISIONS_SQL),
     (reports.sync_freshness, syncs_sql.SYNC_FRESHNESS_SQL),
     (reports.sync_gaps, syncs_sql.SYNC_GAPS_SQL),
-    (reports.validate_raw_issues, quality_sql.VALIDATE_RAW_ISSUES_SQL),
-    (reports.validate_raw_prs, quality_sql.VALIDATE_RAW_PRS_SQL),
+    (jobs.validate_raw_issues_job, quality_sql.VALIDATE_RAW_ISSUES_SQL),
+    (jobs.validate_raw_prs_job, quality_sql.VALIDATE_RAW_PRS_SQL),
     (reports.parse_failure_summary, quality_sql.PARSE_FAILURE_SUMMARY_SQL),
     (reports.duplicate_loads, quality_sql.DUPLICATE_LOADS_SQL),
     (reports.late_records, quality_sql.LATE_RECORDS_SQL),
@@ -82,6 +86,7 @@ CASES = [
     (reports.repo_week_reports, digest_sql.REPO_WEEK_REPORTS_SQL),
     (jobs.landing_roundtrip_job, jobs_sql.LANDED_RECORDS_SQL),
     (jobs.raw_append_job, jobs_sql.RAW_ISSUES_AFTER_APPEND_SQL),
+    (jobs.compact_raw_tables_job, jobs_sql.COMPACTED_RAW_ROWS_SQL),
     (jobs.refresh_tables_job, jobs_sql.REFRESHED_TABLE_ROWS_SQL),
     (jobs.aggregate_daily_job, backlog_sql.WEEKLY_COHORT_SQL),
     (streams.stream_ingest_issues, pages_sql.INGEST_ISSUES_SQL),

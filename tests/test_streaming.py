@@ -28,15 +28,26 @@ def test_issue_ingest_stream_restarts_without_loss(spark, sf0001, scratch):
     # pages of some repositories land first, the rest later
     first, second = issue_pages.filter(F.col("repo") < "m"), issue_pages.filter(F.col("repo") >= "m")
     first.repartition(3).write.parquet(inbox + "/a")
-    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", runs, scratch))
+    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", lambda: runs, scratch))
     second.repartition(3).write.parquet(inbox + "/b")
     # a restarted stream with the same checkpoint picks up only the new files
-    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", runs, scratch))
-    _same(pages.ingest_issues(issue_pages, runs), spark.read.parquet(os.path.join(scratch, "raw_issues")))
+    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", lambda: runs, scratch))
+    _same(pages.ingest_issues(issue_pages, runs), ingest.ingested_issues(spark, scratch))
     quarantined = spark.read.parquet(os.path.join(scratch, "quarantine_pages_issues")).count()
     assert quarantined == pages.unreadable_pages(issue_pages, "issues").count()
 
 
+def test_pages_wait_for_their_run(spark, sf0001, scratch):
+    issue_pages, runs = tables.issue_pages(spark, sf0001), tables.sync_runs(spark, sf0001)
+    inbox = os.path.join(scratch, "inbox")
+    issue_pages.repartition(2).write.parquet(inbox)
+    early = runs.filter(F.col("repo") < "m")
+    for known in (early, early, runs, runs):  # the other runs are recorded after their pages, with no new page
+        ingest.await_all(ingest.ingest_issue_stream(spark, inbox, lambda: known, scratch))
+        _same(pages.ingest_issues(issue_pages, known), ingest.ingested_issues(spark, scratch))
+    assert pages.ingest_issues(issue_pages, early).count() < pages.ingest_issues(issue_pages, runs).count()
+
+
 def test_curate_stream_matches_batch(spark, sf0001, scratch):
     raw = tables.raw_issues(spark, sf0001)
     inbox = os.path.join(scratch, "inbox")

@@ -110,9 +110,7 @@ def weekly_velocity(backlog: DataFrame, prs: DataFrame) -> DataFrame:
     NULL repo never matches a PR.
     """
     weeks = backlog.groupBy(monday(F.col("date")).alias("week_start"), "repo").agg(
-        F.sum(F.when(F.col("closed_today") > 0, F.col("closed_today")).otherwise(0)).cast("long").alias(
-            "issues_closed"
-        )
+        F.sum("closed_today").cast("long").alias("issues_closed")
     )
     merged = (
         prs.filter(F.col("merged_at").isNotNull())
@@ -165,7 +163,7 @@ def org_daily_backlog(backlog: DataFrame) -> DataFrame:
     return (
         backlog.groupBy(org_of(F.col("repo")).alias("org"), "date")
         .agg(
-            F.count_distinct("repo").alias("repos"),
+            F.count("repo").alias("repos"),
             F.sum("opened_today").alias("opened_today"),
             F.sum("closed_today").alias("closed_today"),
             F.sum("open_issues").alias("open_issues"),

@@ -130,6 +130,32 @@ def repo_week_reports(velocity: DataFrame, hotspots: DataFrame, as_of, top_n: in
     return joined.select("repo", "week_start", F.to_json(body, JSON_OPTIONS).alias("json_report"))
 
 
+def plain_digests(history: DataFrame) -> DataFrame:
+    """A short Markdown ``text`` per report of ``digest_history``: the week's figures and its hotspots in order."""
+    report = F.from_json(
+        "json_report",
+        "weekly_velocity array<struct<opened_count:long,closed_in_same_week:long>>, "
+        "bug_hotspots array<struct<repo:string,label:string,opened_30d:long>>",
+    )
+    week = F.get("r.weekly_velocity", F.lit(0))
+    figures = [F.coalesce(week[c], F.lit(0)).cast("string") for c in ("opened_count", "closed_in_same_week")]
+    spots = F.transform(
+        "r.bug_hotspots",
+        lambda s: F.concat(
+            F.lit("- "), F.coalesce(s["repo"], F.lit("")), F.lit(" | "), s["label"], F.lit(" | "), s["opened_30d"].cast("string")
+        ),
+    )
+    head = F.array(
+        F.concat(F.lit("# Digest "), F.col("as_of").cast("string")),
+        F.lit(""),
+        F.concat(F.lit("Still open: "), figures[0], F.lit(", closed in same week: "), figures[1]),
+    )
+    lines = F.concat(head, F.coalesce(spots, F.array().cast("array<string>")))
+    return history.select("as_of", report.alias("r")).select(
+        F.col("as_of").alias("report_date"), F.array_join(lines, "\n").alias("text")
+    )
+
+
 def digest_prompts(reports: DataFrame, as_of=None, *, keep: tuple[str, ...] = ()) -> DataFrame:
     """Wrap each ``json_report`` in the summary request; the report text is kept verbatim."""
     date = as_date(as_of) if as_of is not None else F.col("report_date")

@@ -70,25 +70,48 @@ def bug_hotspots(issues: DataFrame, as_of, *, approximate: bool = False) -> Data
 def hotspot_history(issues: DataFrame, as_of_dates: list) -> DataFrame:
     """Bug hotspots as they stood on each date in ``as_of_dates``.
 
-    Each membership is paired only with the report dates whose 60-day cohort
-    contains it: every date up to 60 days after its creation, and all earlier
-    ones, since a cohort has no upper date.  All dates are then aggregated in one pass, keyed by (as_of, repo, label).  The date list is a parameter,
-    bounded by the caller.
+    Memberships are first counted per creation day, closing day and days to
+    close, since a report depends on nothing else.  Only these counts are
+    repeated for the report dates whose 60-day cohort holds them: every date up
+    to 60 days after creation, and all earlier ones, since a cohort has no upper
+    date.  The date list is a parameter, bounded by the caller.
     """
     dates = sorted(set(as_of_dates))
     date_array = F.array(*[as_date(d) for d in dates])
     earliest_cut = midnight(F.date_sub(as_date(dates[0]), COHORT_DAYS))
-    members = _bug_members(issues, earliest_cut).withColumn(
-        "days_to_close", whole_days(F.col("created_at"), F.col("closed_at"))
+    counted = (
+        _bug_members(issues, earliest_cut)
+        .groupBy(
+            "repo",
+            "label",
+            F.to_date("created_at").alias("created"),
+            F.to_date("closed_at").alias("closed"),
+            whole_days(F.col("created_at"), F.col("closed_at")).alias("days_to_close"),
+        )
+        .agg(F.count("*").alias("n"))
+    )
+    paired = counted.withColumn(
+        "as_of", F.explode(F.filter(date_array, lambda d: F.col("created") >= F.date_sub(d, COHORT_DAYS)))
     )
-    paired = members.withColumn(
-        "as_of",
-        F.explode(F.filter(date_array, lambda d: F.col("created_at") >= midnight(F.date_sub(d, COHORT_DAYS)))),
+    recent = F.date_sub(F.col("as_of"), RECENT_DAYS)
+    group = ["as_of", "repo", "label"]
+    per_days = paired.groupBy(*group, "days_to_close").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("created") >= recent, F.col("n")).otherwise(0)).alias("opened"),
+        F.sum(F.when(F.col("closed") >= recent, F.col("n")).otherwise(0)).alias("closed"),
     )
-    recent_start = midnight(F.date_sub(F.col("as_of"), RECENT_DAYS))
+    # the lower median is the first value that at least half of the closed members don't exceed
+    known = F.when(F.col("days_to_close").isNotNull(), F.col("n"))
+    so_far = F.sum(known).over(Window.partitionBy(*group).orderBy("days_to_close"))
+    in_all = F.sum(known).over(Window.partitionBy(*group))
     return (
-        paired.groupBy("as_of", "repo", "label")
-        .agg(*_hotspot_aggregates(recent_start))
+        per_days.withColumn("half", so_far * 2 >= in_all)
+        .groupBy(*group)
+        .agg(
+            F.sum("opened").cast("long").alias("opened_30d"),
+            F.sum("closed").cast("long").alias("closed_30d"),
+            F.min(F.when(F.col("half"), F.col("days_to_close"))).cast("long").alias("median_close_days"),
+        )
         .select("as_of", *HOTSPOT_COLUMNS)
     )
 

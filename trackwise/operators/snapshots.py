@@ -38,6 +38,15 @@ def newest_per_key(rows: DataFrame, keys: list[str], columns: list[str]) -> Data
     return rows.groupBy(*keys).agg(best).select(*keys, "best.*").select(*columns)
 
 
+def without_repeated_loads(raw: DataFrame) -> DataFrame:
+    """Raw rows with each (repo, payload) text once, under its greatest tag.
+
+    Every newest-snapshot rule gives the same over these rows as over all of
+    them, and compacting them again, or with further batches, loses nothing.
+    """
+    return raw.groupBy("repo", "payload").agg(F.max("tag").alias("tag")).select("payload", "repo", "tag")
+
+
 def latest_issue_snapshot(raw_issues: DataFrame) -> DataFrame:
     """One curated row per (repo, issue_number): its newest snapshot, with
     ``updated_at`` and the batch ``tag``."""

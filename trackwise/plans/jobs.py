@@ -11,17 +11,26 @@ and return what they wrote.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwise.operators import backlog, digest, hotspots, pulls, syncs
+from trackwise.operators import backlog, digest, hotspots, pulls, quality, snapshots, syncs
 from trackwise.operators.curate import curate_issues, curate_issues_basic, curate_prs
 from trackwise.operators.digest import outline_digest
-from trackwise.plans.tables import REPORT_AS_OF, REPORT_START, Tables
+from trackwise.plans.tables import HISTORY_FIRST, HISTORY_LAST, NEXT_AS_OF, REPORT_AS_OF, REPORT_START, Tables, mondays
 from trackwise.session import run_folder, use_utc
 from trackwise.sources import landing, pages
-from trackwise.sources.sinks import append_table, ensure_namespace, overwrite_table, read_table, write_markdown
+from trackwise.sources.sinks import (
+    append_table,
+    ensure_namespace,
+    overwrite_table,
+    read_markdown,
+    read_table,
+    register_table,
+    write_markdown,
+)
 
 DERIVED_TABLES = [
     "curated_issues", "issues", "pull_requests", "daily_issue_backlog",
@@ -37,19 +46,23 @@ def aggregate_daily(spark: SparkSession, raw_issues: DataFrame, root: str, names
     overwrite_table(curate_issues_basic(raw_issues), root, "curated_issues")
     weekly = backlog.weekly_cohort(read_table(spark, root, "curated_issues"))
     overwrite_table(weekly, root, "weekly_cohort")
+    for name in ("curated_issues", "weekly_cohort"):
+        register_table(spark, namespace, root, name)
     return read_table(spark, root, "weekly_cohort")
 
 
 def refresh(spark: SparkSession, raw_issues: DataFrame, raw_prs: DataFrame, root: str,
-            start=REPORT_START, as_of=REPORT_AS_OF) -> DataFrame:
-    """Rebuild every derived table under ``root`` in dependency order.
+            start=REPORT_START, as_of=REPORT_AS_OF, namespace: str = "tracker") -> DataFrame:
+    """Rebuild every derived table under ``root`` in dependency order, and keep them in ``namespace``.
 
     Returns one row per table with its row count, read from the stored tables.
     """
     use_utc(spark)
+    ensure_namespace(spark, namespace)
 
     def build(name: str, df: DataFrame) -> DataFrame:
         overwrite_table(df, root, name)
+        register_table(spark, namespace, root, name)
         return read_table(spark, root, name)
 
     build("curated_issues", curate_issues_basic(raw_issues))
@@ -103,7 +116,8 @@ def sync(spark: SparkSession, issue_pages: DataFrame, pr_pages: DataFrame, sync_
     prs = pages.ingest_prs(pr_pages, with_run=True).withColumn("kind", F.lit("prs"))
     overwrite_table(kept.unionByName(prs), root, "staged_records")
     staged = read_table(spark, root, "staged_records")
-    landing.write_landing(staged.select("payload", "repo", "kind", "tag"), f"{root}/landing")
+    fetched = pages.readable_batches(issue_pages, "issues").unionByName(pages.readable_batches(pr_pages, "prs"))
+    landing.write_landing(staged.select("payload", "repo", "kind", "tag"), f"{root}/landing", fetched)
     batches = staged.select("repo", "kind", "tag").distinct()
     landed = landing.read_landing(spark, f"{root}/landing").join(batches, ["repo", "kind", "tag"], "left_semi")
     append_table(landed.filter(F.col("kind") == "issues").select("payload", "repo", "tag"), root, "raw_issues")
@@ -130,6 +144,38 @@ def raw_append(spark: SparkSession, batch: DataFrame, root: str, table: str = "r
     return read_table(spark, root, table)
 
 
+def compact_raw(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Store each raw table under ``root`` without repeated loads, and return their rows with the table's ``kind``."""
+    kept = []
+    for kind, raw in tables.items():
+        overwrite_table(snapshots.without_repeated_loads(raw), root, f"compact_{kind}")
+        kept.append(read_table(spark, root, f"compact_{kind}").select(F.lit(kind).alias("kind"), "repo", "payload", "tag"))
+    return reduce(DataFrame.unionByName, kept)
+
+
+def quarantine(spark: SparkSession, failing: DataFrame, root: str, name: str) -> DataFrame:
+    """Store raw rows that failed validation as the table ``name``, and return it."""
+    overwrite_table(failing, root, name)
+    return read_table(spark, root, name)
+
+
+def weekly_run(spark: SparkSession, issue_pages: DataFrame, pr_pages: DataFrame, sync_runs: DataFrame, root: str,
+               start=REPORT_START, as_of=REPORT_AS_OF, generate: Callable[[str], str] = outline_digest) -> DataFrame:
+    """The Monday run: load the fetched pages into the raw tables under ``root``, set aside raw
+    rows that fail validation, rebuild every derived table and store the digest.
+
+    Returns one report per repository for the finished week.
+    """
+    sync(spark, issue_pages, pr_pages, sync_runs, root)
+    raw_issues, raw_prs = read_table(spark, root, "raw_issues"), read_table(spark, root, "raw_prs")
+    quarantine(spark, quality.validate_raw_issues(raw_issues), root, "quarantine_issues")
+    quarantine(spark, quality.validate_raw_prs(raw_prs), root, "quarantine_prs")
+    refresh(spark, raw_issues, raw_prs, root, start, as_of)
+    spots = read_table(spark, root, "bug_hotspots")
+    weekly_digest(spark, read_table(spark, root, "weekly_cohort"), spots, root, as_of, generate)
+    return digest.repo_week_reports(read_table(spark, root, "weekly_velocity"), spots, as_of)
+
+
 # Entry points over a folder of stored tables ---------------------------------------------------
 
 def aggregate_daily_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,6 +200,13 @@ def weekly_digest_job(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF,
                          root, as_of, generate)
 
 
+def curate_pr_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the typed table of PR reviews and comments."""
+    root = run_folder(spark, "pr_activity")
+    overwrite_table(Tables(spark, folder).pr_activity, root, "pr_activity")
+    return read_table(spark, root, "pr_activity")
+
+
 def sync_repos_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sync over the fetched pages in ``folder``."""
     t = Tables(spark, folder)
@@ -166,6 +219,42 @@ def landing_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     return landing_roundtrip(spark, t.issue_pages, t.pr_pages, t.sync_runs, run_folder(spark, "landing") + "/landing")
 
 
+def compact_raw_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the three raw tables of ``folder``."""
+    t = Tables(spark, folder)
+    tables = {"issues": t.raw_issues, "prs": t.raw_prs, "activity": t.raw_pr_activity}
+    return compact_raw(spark, tables, run_folder(spark, "compact_raw"))
+
+
+def validate_raw_issues_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the raw issue rows of ``folder`` that would curate badly, with reasons."""
+    failing = quality.validate_raw_issues(Tables(spark, folder).raw_issues)
+    return quarantine(spark, failing, run_folder(spark, "validate_raw"), "quarantine_issues")
+
+
+def validate_raw_prs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the raw PR rows of ``folder`` that would curate badly, with reasons."""
+    failing = quality.validate_raw_prs(Tables(spark, folder).raw_prs)
+    return quarantine(spark, failing, run_folder(spark, "validate_raw"), "quarantine_prs")
+
+
+def digest_files_job(spark: SparkSession, folder: str, *, first=HISTORY_FIRST, last=HISTORY_LAST) -> DataFrame:
+    """Store a short Markdown digest for every Monday of a span as files, and read all of them back."""
+    t, dates = Tables(spark, folder), mondays(first, last)
+    history = digest.digest_history(backlog.weekly_cohort(t.issues_basic), hotspots.hotspot_history(t.issues, dates), dates)
+    path = run_folder(spark, "digest_files") + "/digests"
+    write_markdown(digest.plain_digests(history), path)
+    return read_markdown(spark, path).withColumnRenamed("text", "markdown")
+
+
+def weekly_run_job(spark: SparkSession, folder: str, *, start=REPORT_START, as_of=NEXT_AS_OF) -> DataFrame:
+    """The Monday run over copies of the raw tables in ``folder`` and the pages fetched since."""
+    t, root = Tables(spark, folder), run_folder(spark, "weekly_run")
+    overwrite_table(t.raw_issues, root, "raw_issues")
+    overwrite_table(t.raw_prs, root, "raw_prs")
+    return weekly_run(spark, t.issue_pages, t.pr_pages, t.sync_runs, root, start, as_of)
+
+
 def raw_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw issues of ``folder``, then append the batch ingested from its pages."""
     t = Tables(spark, folder)

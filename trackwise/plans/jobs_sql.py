@@ -16,6 +16,11 @@ SELECT payload, repo, tag FROM raw_issues
 UNION ALL
 SELECT payload, repo, tag FROM ({INGEST_ISSUES_SQL})"""
 
+COMPACTED_RAW_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{kind}' AS kind, repo, payload, max(tag) AS tag FROM {table} GROUP BY repo, payload"
+    for kind, table in [("issues", "raw_issues"), ("prs", "raw_prs"), ("activity", "raw_pr_activity")]
+)
+
 REFRESHED_TABLE_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})"
     for name, sql in [

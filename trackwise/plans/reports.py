@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import backlog, digest, hotspots, people, pulls, quality, snapshots, syncs
+from trackwise.operators import backlog, digest, hotspots, people, pulls, quality, reviews, similar, snapshots, syncs
 from trackwise.operators.digest import outline_digest
 from trackwise.plans.tables import (
     HISTORY_FIRST,
@@ -140,6 +140,30 @@ def open_pr_age(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> Data
     return pulls.open_pr_age(Tables(spark, folder).latest_prs, as_of)
 
 
+# Reviews and comments ----------------------------------------------------------------------
+
+def pr_review_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per PR, how long its author waited for the first response and the first review."""
+    t = Tables(spark, folder)
+    return reviews.pr_review_latency(t.latest_prs, t.pr_activity)
+
+
+def review_latency_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly PRs opened, answered and reviewed, with the median waits."""
+    return reviews.review_latency_weekly(pr_review_latency(spark, folder))
+
+
+def pr_issue_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The issues each PR resolves, and the hours from issue to merge."""
+    t = Tables(spark, folder)
+    return reviews.pr_issue_links(t.raw_prs, t.pr_activity, t.latest_issues)
+
+
+def similar_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """For each open issue, the earlier issue with the most similar title."""
+    return similar.similar_issues(Tables(spark, folder).latest_issues)
+
+
 # Hotspots and labels -----------------------------------------------------------------------
 
 def bug_hotspots(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> DataFrame:
@@ -336,16 +360,6 @@ def sync_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 # Data quality -----------------------------------------------------------------------------------
 
-def validate_raw_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw issue rows that would curate badly, with reasons."""
-    return quality.validate_raw_issues(Tables(spark, folder).raw_issues)
-
-
-def validate_raw_prs(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw PR rows that would curate badly, with reasons."""
-    return quality.validate_raw_prs(Tables(spark, folder).raw_prs)
-
-
 def parse_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw table and field: values present and values failing to parse."""
     t = Tables(spark, folder)

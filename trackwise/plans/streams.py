@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.plans.tables import Tables
 from trackwise.session import run_folder, use_utc
+from trackwise.sources import tables
 from trackwise.streaming import ingest, state
 
 
 def stream_ingest_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the issue-feed pages of ``folder`` continuously; returns the raw issues appended."""
-    t = Tables(spark, folder)
+    use_utc(spark)
     root = run_folder(spark, "stream_ingest_issues")
-    ingest.await_all(ingest.ingest_issue_stream(spark, f"{folder}/issue_pages.parquet*", t.sync_runs, root))
-    return spark.read.parquet(f"{root}/raw_issues")
+    pages = f"{folder}/issue_pages.parquet*"
+    ingest.await_all(ingest.ingest_issue_stream(spark, pages, lambda: tables.sync_runs(spark, folder), root))
+    return ingest.ingested_issues(spark, root)
 
 
 def stream_ingest_prs(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators.curate import curate_issues, curate_issues_basic, curate_prs
+from trackwise.operators.reviews import curate_pr_activity
 from trackwise.operators.snapshots import latest_issue_snapshot, latest_pr_snapshot
 from trackwise.session import use_utc
 from trackwise.sources import tables as stored
@@ -18,6 +19,8 @@ from trackwise.sources import tables as stored
 # loaded sync.  Every job takes both as parameters.
 REPORT_START = dt.date(2025, 1, 1)
 REPORT_AS_OF = dt.date(2025, 6, 30)
+# The day of the sync that is fetched but not loaded yet.
+NEXT_AS_OF = dt.date(2025, 7, 7)
 
 
 def mondays(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -53,6 +56,10 @@ class Tables:
     def raw_prs(self) -> DataFrame:
         return stored.raw_prs(self.spark, self.folder)
 
+    @cached_property
+    def raw_pr_activity(self) -> DataFrame:
+        return stored.raw_pr_activity(self.spark, self.folder)
+
     @cached_property
     def issue_pages(self) -> DataFrame:
         return stored.issue_pages(self.spark, self.folder)
@@ -77,6 +84,10 @@ class Tables:
     def prs(self) -> DataFrame:
         return curate_prs(self.raw_prs)
 
+    @property
+    def pr_activity(self) -> DataFrame:
+        return curate_pr_activity(self.raw_pr_activity)
+
     @property
     def latest_issues(self) -> DataFrame:
         return latest_issue_snapshot(self.raw_issues)

@@ -22,15 +22,23 @@ def envelope(records: DataFrame) -> DataFrame:
     )
 
 
-def write_landing(records: DataFrame, path: str) -> None:
+def write_landing(records: DataFrame, path: str, fetched: DataFrame | None = None) -> None:
     """Write ``payload, repo, kind, tag`` rows as landing files under ``path``.
 
+    ``fetched`` may list the (repo, kind, tag) batches that were fetched.  One
+    without records gets an empty line, which readers skip, so that it replaces
+    what an earlier fetch left there.
+
     The ``rebalance`` hint groups each landing partition's rows before the
     write, so a task writes few files, and adaptive execution splits a hot
     repository's partition over several tasks instead of one.
     """
+    lines = envelope(records)
+    if fetched is not None:
+        empty = fetched.join(records.select("repo", "kind", "tag").distinct(), ["repo", "kind", "tag"], "left_anti")
+        lines = lines.unionByName(empty.select(F.lit("").alias("value"), "repo", "kind", "tag"))
     (
-        envelope(records)
+        lines
         .hint("rebalance", "repo", "kind", "tag")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

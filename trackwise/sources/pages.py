@@ -39,6 +39,14 @@ def unreadable_pages(pages: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def readable_batches(pages: DataFrame, kind: str) -> DataFrame:
+    """The (repo, kind, tag) batches whose pages were all readable."""
+    readable = page_array(F.col("body")).isNotNull()
+    return pages.groupBy("repo", "tag").agg(F.every(readable).alias("whole")).filter("whole").select(
+        "repo", F.lit(kind).alias("kind"), "tag"
+    )
+
+
 def explode_records(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per record of every readable page.
 

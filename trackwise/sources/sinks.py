@@ -33,6 +33,17 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
 
 
+def register_table(spark: SparkSession, namespace: str, root: str, name: str) -> None:
+    """Make the stored table ``name`` under ``root`` readable as ``namespace.name``.
+
+    The catalog only points to the files; a table registered before is pointed to the new place.
+    """
+    table, path = f"`{namespace}`.`{name}`", table_path(root, name).replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def write_markdown(digests: DataFrame, path: str) -> None:
     """Store each digest's Markdown ``text`` under a folder per ``report_date``."""
     (
@@ -45,7 +56,10 @@ def write_markdown(digests: DataFrame, path: str) -> None:
 
 
 def read_markdown(spark: SparkSession, path: str) -> DataFrame:
-    """Stored digests back as ``report_date, text``, one row per file, each file read whole."""
+    """Stored digests back as ``report_date, text``, one row per file, each file read whole.
+
+    The writer ends each text with one line feed, which is taken off again.
+    """
     return spark.read.schema("value string, report_date date").text(path, wholetext=True).select(
-        "report_date", F.col("value").alias("text")
+        "report_date", F.expr("left(value, length(value) - 1)").alias("text")
     )

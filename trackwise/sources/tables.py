@@ -24,6 +24,11 @@ def raw_prs(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "raw_prs", RAW_SCHEMA)
 
 
+def raw_pr_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Append-only snapshots of PR reviews and comments, same columns as :func:`raw_issues`."""
+    return _read(spark, folder, "raw_pr_activity", RAW_SCHEMA)
+
+
 def issue_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Fetched pages of the issue feed, one JSON array ``body`` per page."""
     return _read(spark, folder, "issue_pages", PAGE_SCHEMA)

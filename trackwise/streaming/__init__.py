@@ -2,9 +2,7 @@
 
 Sources are folders where page or raw-table files land.  Appending streams
 use the file sink, whose metadata log gives exactly-once output across
-restarts.  Keyed state (newest snapshot per record, running counts) is kept as
-an append-only change table with one partition per merged batch: a batch
-merged again replaces its own partition, so replays and re-merges change
-nothing, and reading takes the newest row (or the sum) per key across
-partitions.
+restarts, or write a folder per micro-batch that a replay replaces.  The newest
+snapshot per record is a versioned table with one row per key, so merging rows
+again changes nothing.  Running counts keep one partition per micro-batch.
 """

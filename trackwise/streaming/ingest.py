@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackwise.operators.curate import curate_issues
 from trackwise.sources import pages
+from trackwise.sources.tables import PAGE_SCHEMA, RAW_SCHEMA
 from trackwise.streaming.sources import page_stream, raw_stream
 
 
@@ -21,21 +24,36 @@ def _quarantine(stream: DataFrame, kind: str, root: str, available_now: bool) ->
     return _append(bad, f"{root}/quarantine_pages_{kind}", f"{root}/_checkpoints/quarantine_{kind}", available_now)
 
 
-def ingest_issue_stream(spark: SparkSession, inbox: str, sync_runs: DataFrame, root: str,
+def ingest_issue_stream(spark: SparkSession, inbox: str, read_runs: Callable[[], DataFrame], root: str,
                         available_now: bool = True) -> list[StreamingQuery]:
-    """Append filtered issue records from pages landing in ``inbox`` to ``root/raw_issues``.
-
-    ``sync_runs`` is a static lookup joined to each micro-batch.  Unreadable
-    pages go to ``root/quarantine_pages_issues``.  Progress lives under
-    ``root/_checkpoints``; a restarted stream resumes without losing or
-    repeating pages.
+    """Append filtered issue records from pages landing in ``inbox`` to ``root/raw_issues``, in a folder per micro-batch.
+
+    ``read_runs`` reads the table of sync runs, and is called for each
+    micro-batch.  A page whose run isn't recorded yet goes to
+    ``root/waiting_pages``, which the stream reads as well, so it is tried again
+    until the run is known.  Unreadable pages go to
+    ``root/quarantine_pages_issues``.  Progress lives under ``root/_checkpoints``.
+    A micro-batch repeated after a stop replaces what it wrote before, so no page
+    is lost or loaded twice.
     """
+    waiting = f"{root}/waiting_pages"
+    spark.createDataFrame([], PAGE_SCHEMA).write.mode("ignore").parquet(f"{waiting}/start")
     stream = page_stream(spark, inbox)
-    kept = pages.ingest_issues(stream, sync_runs)
-    return [
-        _append(kept, f"{root}/raw_issues", f"{root}/_checkpoints/raw_issues", available_now),
-        _quarantine(stream, "issues", root, available_now),
-    ]
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        runs = read_runs()
+        pages.ingest_issues(batch, runs).write.mode("overwrite").parquet(f"{root}/raw_issues/{epoch}")
+        batch.join(runs, "run_id", "left_anti").write.mode("overwrite").parquet(f"{waiting}/{epoch}")
+
+    writer = stream.unionByName(page_stream(spark, f"{waiting}/*")).writeStream.foreachBatch(load)
+    writer = writer.option("checkpointLocation", f"{root}/_checkpoints/raw_issues")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return [writer.start(), _quarantine(stream, "issues", root, available_now)]
+
+
+def ingested_issues(spark: SparkSession, root: str) -> DataFrame:
+    """The raw issue rows that :func:`ingest_issue_stream` has appended so far."""
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw_issues/*")
 
 
 def ingest_pr_stream(spark: SparkSession, inbox: str, root: str, available_now: bool = True) -> list[StreamingQuery]:
