@@ -18,6 +18,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = f"{folder}/{name}.parquet"
+        if not os.path.exists(path):  # folders that a test writes hold only the tables it needs
+            continue
         source = f"{path}/*.parquet" if os.path.isdir(path) else path
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     rel = con.sql(sql)
