@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import defaultdict
@@ -19,13 +20,11 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import ODD_TEXTS
 from trackwise.llm import byte_pairs, grammar, packing, pieces, token_files
 
-TEXTS = st.text(st.sampled_from("ab é日😀\n\t '1!▁<|>\xa0\x1c"), max_size=30)
+TEXTS = st.lists(st.sampled_from([*"ab é日😀\n\t '1!▁<|>\xa0\x1c", "<|endoftext|>"]), max_size=30).map("".join)
 
 
 def _ids(vocabulary, text):
-    library = Tokenizer.from_file(vocabulary)
-    library.encode_special_tokens = True
-    return [*library.encode(text or "", add_special_tokens=False).ids, 2]
+    return [*_library(vocabulary).encode(text or "", add_special_tokens=False).ids, 2]
 
 
 @settings(max_examples=300, deadline=None)
@@ -37,13 +36,27 @@ def test_byte_pairs_equal_the_library(text):
     assert coder.decode(coder.encode(text)) == text
 
 
+def test_added_tokens_in_texts(vocabulary, tmp_path):
+    coder, text = byte_pairs.encoder(vocabulary), "a  <|endoftext|>  b"
+    assert 50256 in coder.encode(text) and 50256 not in coder.encode_plain(text)
+    assert coder.decode(coder.encode(text)) == coder.decode(coder.encode_plain(text)) == text
+    with open(vocabulary, encoding="utf-8") as file:
+        content = json.load(file)
+    token = content["added_tokens"][0]
+    longer = token | {"id": 50257, "content": "<|endoftext|>>"}
+    for number, options in enumerate([{}, {"lstrip": True}, {"single_word": True}]):
+        path = tmp_path / f"{number}.json"
+        path.write_text(json.dumps(content | {"added_tokens": [token, longer | options]}))
+        for text in ("a <|endoftext|>> b", "a<|endoftext|>>b <|endoftext|>"):
+            assert byte_pairs.BytePairEncoder(str(path)).encode(text).tolist() == _library(str(path)).encode(text, add_special_tokens=False).ids
+
+
 _libraries = {}
 
 
 def _library(path):
     if path not in _libraries:
         _libraries[path] = Tokenizer.from_file(path)
-        _libraries[path].encode_special_tokens = True
     return _libraries[path]
 
 

@@ -8,6 +8,7 @@ from array import array
 from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 # The usual split of byte-level BPE: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,14 +26,12 @@ def _bytes_by_letter() -> dict[str, int]:
 
 
 class BytePairEncoder:
-    """Gives the ids that ``tokenizers`` gives with ``add_special_tokens=False``.
-
-    Strings of special tokens inside a text are ordinary text.
-    """
+    """Gives the ids that ``tokenizers`` gives with ``add_special_tokens=False``."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            content = json.load(file)
+        model = content["model"]
         letters = _bytes_by_letter()
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         merged = [model["vocab"][a + b] for a, b in merges]
@@ -41,12 +40,31 @@ class BytePairEncoder:
         ranks = {
             bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if i <= merged[-1] and letters.keys() >= set(token)
         }
-        self.size = max(model["vocab"].values()) + 1
-        self.with_runs = tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        added = [t for t in content.get("added_tokens") or [] if t["content"]]
+        self.added = {t["content"]: t["id"] for t in added}
+        # Where several added tokens start at one place, the longest counts.
+        self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")").split if added else lambda text: [text]
+        # Tokens that take in white space, or only count as whole words, are left to the library.
+        self.library = Tokenizer.from_file(path) if any(t[o] for t in added for o in ("single_word", "lstrip", "rstrip", "normalized")) else None
+        self.size = max(*model["vocab"].values(), *self.added.values()) + 1
+        self.with_runs = tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
         self.without_runs = tiktoken.Encoding("byte_pairs_lone", pat_str=PATTERN_WITHOUT_RUNS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> array:
-        """Ids of ``text`` as an array of unsigned 32-bit integers."""
+        """Ids of ``text`` as an array of unsigned 32-bit integers; strings of added tokens get those tokens' ids."""
+        parts = self.split(text)
+        if len(parts) == 1:
+            return self.encode_plain(text)
+        if self.library:
+            return array("I", self.library.encode(text, add_special_tokens=False).ids)
+        ids = self.encode_plain(parts[0])
+        for token, part in zip(parts[1::2], parts[2::2]):
+            ids.append(self.added[token])
+            ids.extend(self.encode_plain(part))
+        return ids
+
+    def encode_plain(self, text: str) -> array:
+        """Like ``encode``, but strings of added tokens are ordinary text."""
         encoding = self.with_runs if _RUN.search(text) else self.without_runs
         return array("I", encoding.encode_ordinary(text))
 

@@ -79,8 +79,8 @@ def build_trees(conversations, vocabulary: str, tree_tokens: int = TREE_TOKENS):
         leave(shared)
         for role, text in turns[shared:]:
             first, position = len(tree.ids), path[-1][2] if path else 0
-            said = coder.encode(escape(text))
-            ids = [start, *coder.encode(escape(role)), middle, *said, end]
+            said = coder.encode_plain(escape(text))
+            ids = [start, *coder.encode_plain(escape(role)), middle, *said, end]
             tree.ids += ids
             tree.positions += range(position, position + len(ids))
             tree.visible_until += [0] * len(ids)
