@@ -51,6 +51,13 @@ def test_added_tokens_in_texts(vocabulary, tmp_path):
             assert byte_pairs.BytePairEncoder(str(path)).encode(text).tolist() == _library(str(path)).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", ["\n", " ", "\u3000 "])
+def test_very_long_white_space(vocabulary, space):
+    coder, run = byte_pairs.encoder(vocabulary), space * (1_200_000 // len(space))
+    for text in (run, f"a{run}b  c", f"a \x1c{run}\x1c1", f"{run}<|endoftext|>{run}'s"):
+        assert coder.encode(text).tolist() == _library(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 _libraries = {}
 
 

@@ -16,6 +16,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PATTERN_WITHOUT_RUNS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 
 _RUN = re.compile(r"\s\s")
+# The look-ahead fails on runs of about a million; longer ones than this are encoded by themselves.
+LONG_RUN = 100_000
+# White space as the split understands it, which is less than Python's.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_RUN = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}")
 
 
 def _bytes_by_letter() -> dict[str, int]:
@@ -49,6 +54,7 @@ class BytePairEncoder:
         self.size = max(*model["vocab"].values(), *self.added.values()) + 1
         self.with_runs = tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
         self.without_runs = tiktoken.Encoding("byte_pairs_lone", pat_str=PATTERN_WITHOUT_RUNS, mergeable_ranks=ranks, special_tokens={})
+        self.only_runs = tiktoken.Encoding("byte_pairs_space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> array:
         """Ids of ``text`` as an array of unsigned 32-bit integers; strings of added tokens get those tokens' ids."""
@@ -65,6 +71,16 @@ class BytePairEncoder:
 
     def encode_plain(self, text: str) -> array:
         """Like ``encode``, but strings of added tokens are ordinary text."""
+        ids, start = array("I"), 0
+        for run in _LONG_RUN.finditer(text) if len(text) >= LONG_RUN else ():
+            end = run.end() - (run.end() < len(text))  # the last character goes with what follows
+            ids.extend(self._encode_short_runs(text[start : run.start()]))
+            ids.extend(array("I", self.only_runs.encode_ordinary(text[run.start() : end])))
+            start = end
+        ids.extend(self._encode_short_runs(text[start:]))
+        return ids
+
+    def _encode_short_runs(self, text: str) -> array:
         encoding = self.with_runs if _RUN.search(text) else self.without_runs
         return array("I", encoding.encode_ordinary(text))
 
