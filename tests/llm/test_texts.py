@@ -38,6 +38,16 @@ def test_models_without_labels_or_documents(spark, odd_documents, no_documents):
         assert all(tuple(r) == (0.5, 0.0, []) for r in rows)
 
 
+def test_toxic_words_that_clean_texts_quote(spark):
+    # Made up for the test: 1 % of 4,000 texts are toxic, some clean ones quote "zorg", and one of these has 3,000 copies.
+    texts = [(i, f"w{i % 97} v{i % 89} " + ("zorg" if i % 100 == 0 or i % 400 == 1 else "well") + f" u{i % 83}", int(i % 100 == 0)) for i in range(4000)]
+    texts += [(i, "a copied text says zorg", 0) for i in range(4000, 7000)] + [(7000, "a repeated row says zorg", 0)] * 500
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    labels = rows.select("doc_id", "toxic").distinct()
+    words = toxicity.learn_toxicity(rows.select("doc_id", "text"), labels, F.lit(True)).words
+    assert list(words) == ["zorg"] and words["zorg"] > 1
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.booleans(), max_size=12), st.integers(1, 4))
 def test_segments_are_the_maximal_ones(marks, weight):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 from math import exp, expm1, log
 from zlib import crc32
 
@@ -25,6 +26,9 @@ from trackwise.llm.storage import stored
 WORD = re.compile(r"\w+")
 STEM = 4  # letters that related words are taken to share
 PRIOR_WEIGHT = 10_000.0
+# In large corpora even "the" differs significantly, by the texts' topics and languages.
+LEAST_ODDS = 1.0
+ENOUGH_SETTINGS = 32  # a word with so many isn't owed to copies, so more aren't kept
 _HELD_WORDS = 600_000
 
 
@@ -95,57 +99,87 @@ class ToxicityModel:
         return found(text)
 
 
+def without_copies(documents: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    """``labels`` of one document of each text and label."""
+    digests = documents.select("doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("text"))
+    return labelled_texts(digests, labels, label, learn).groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.col("label").alias(label))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word``, ``toxic`` and ``clean``: in how many settings toxic documents use a word, and how often clean ones do.
+    """``word``, ``toxic``, ``clean`` and ``settings``: how many toxic and clean texts use a word, and after how many words toxic ones do (exact up to ``ENOUGH_SETTINGS``).
 
-    A setting is the word before.  Copies of one toxic document repeat its settings,
-    so their rare words don't look like a habit of toxic writing.  Stems are counted
-    like words and start with a caret.
+    Near copies of one toxic document repeat its settings, so their rare words can be
+    told from a habit of toxic writing.  Stems start with a caret, and count once for
+    each of their words in a text.  Rows of one doc_id must follow each other.
     """
 
     def count(batches):
-        settings, clean = set(), Counter()
+        settings, kept, toxic, clean = set(), Counter(), Counter(), Counter()
+        last, seen = None, set()
 
         def flush():
-            rows = [(w, s, 0) for w, s in settings] + [(w, None, n) for w, n in clean.items()]
-            settings.clear()
-            clean.clear()
+            rows = [(w, s, 0, 0) for w, s in settings] + [(w, None, n, 0) for w, n in toxic.items()] + [(w, None, 0, n) for w, n in clean.items()]
+            for held in (settings, kept, toxic, clean):
+                held.clear()
             if rows:
-                kinds = (pa.string(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["word", "setting", "clean"])
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["word", "setting", "toxic", "clean"])
 
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                words = WORD.findall((text.as_py() or "").lower())
-                stems = ["^" + w[:STEM] for w in words]
+            for doc_id, text, label in zip(batch["doc_id"].to_pylist(), batch["text"], batch["label"].to_pylist()):
+                text = text.as_py() or ""
+                if doc_id != last:
+                    last, seen = doc_id, set()
+                if (hash(text), label) in seen:  # a repeated row
+                    continue
+                seen.add((hash(text), label))
+                words = WORD.findall(text.lower())
+                used, counts = set(words), toxic if label else clean
+                counts.update(used)
+                counts.update(["^" + w[:STEM] for w in used])
                 if label:
                     before = [0, *(crc32(w.encode()) for w in words)]
-                    settings.update(zip(words, before))
-                    settings.update(zip(stems, before))
-                else:
-                    clean.update(words)
-                    clean.update(stems)
-                if len(settings) + len(clean) > _HELD_WORDS:
+                    for setting in chain(zip(words, before), zip(["^" + w[:STEM] for w in words], before)):
+                        if kept[setting[0]] < ENOUGH_SETTINGS and setting not in settings:
+                            settings.add(setting)
+                            kept[setting[0]] += 1
+                if len(settings) + len(toxic) + len(clean) > _HELD_WORDS:
                     yield from flush()
         yield from flush()
 
-    rows = texts.select("text", "label").mapInArrow(count, "word string, setting long, clean long")
-    once = rows.groupBy("word", "setting").agg(F.sum("clean").alias("clean"))
-    return once.groupBy("word").agg(F.count("setting").alias("toxic"), F.sum("clean").alias("clean"))
+    rows = texts.select("doc_id", "text", "label").mapInArrow(count, "word string, setting long, toxic long, clean long")
+    sums = [F.sum(c).alias(c) for c in ("toxic", "clean")]
+    return rows.groupBy("word", "setting").agg(*sums).groupBy("word").agg(*sums, F.count("setting").alias("settings"))
+
+
+def least_surprise(uses: dict[int, int], base: float) -> float:
+    """The surprise that chance gives less than one word in twenty vocabularies.
+
+    ``uses`` says how many words are used by how many texts.  Words too rare to be
+    that surprising, even if all their texts are toxic, aren't counted.
+    """
+    words = sum(uses.values())
+    for n in sorted(uses):
+        if n * -log(base) >= log(20 * words) or words == uses[n]:
+            break
+        words -= uses[n]
+    return log(20 * words)
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> ToxicityModel:
     """Learn from the documents that ``labels`` marks and ``learn``, a condition on doc_id, allows.
 
     A word enters the lexicon if chance explains its use in toxic documents less
-    than once in twenty vocabularies of this size.  So the lexicon holds real toxic
-    words, however many rare words the corpus has.  If a label is missing, nothing
-    can be learned and every score is 0.
+    than once in twenty vocabularies of this size, and if its log-odds are over
+    ``LEAST_ODDS``.  Both are measured against the share of toxic documents, so toxic
+    words may also come in clean texts.  Copies of a text count once.  If a label is
+    missing, nothing can be learned and every score is 0.
     """
-    counts = stored(word_counts(labelled_texts(documents, labels, label, learn)), "word_counts")
+    single = without_copies(documents, labels, label, learn)
+    counts = stored(word_counts(labelled_texts(documents, single, label, learn)), "word_counts")
     plain = F.when(~F.startswith("word", F.lit("^")), True)
     total = counts.agg(
-        F.sum(F.when(plain, F.col("toxic"))).alias("toxic"), F.sum(F.when(plain, F.col("clean"))).alias("clean"), F.count("*").alias("n")
+        F.sum(F.when(plain, F.col("toxic"))).alias("toxic"), F.sum(F.when(plain, F.col("clean"))).alias("clean")
     ).first()
     kinds = {r["label"]: r["n"] for r in labels.where(learn).groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n")).collect()}
     if not total["toxic"] or not total["clean"]:
@@ -153,10 +187,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
     base = total["toxic"] / (total["toxic"] + total["clean"])
     n, t = F.col("toxic") + F.col("clean"), F.col("toxic")
     surprise = t * F.log(t / n / base) + F.when(n > t, (n - t) * F.log((n - t) / n / (1 - base))).otherwise(0.0)
+    uses = {r["n"]: r["count"] for r in counts.groupBy(F.least(n, F.lit(1000)).alias("n")).count().collect()}
+    least = least_surprise(uses, base)
     prior = PRIOR_WEIGHT * n / (total["toxic"] + total["clean"])
     odds = F.log((t + prior) / (total["toxic"] + PRIOR_WEIGHT)) - F.log((F.col("clean") + prior) / (total["clean"] + PRIOR_WEIGHT))
-    lexicon = counts.where((t > 0) & (t / n > 0.5) & (surprise > log(20 * total["n"]))).select("word", "toxic", "clean", odds.alias("odds"))
-    rows = lexicon.collect()  # significant words only
+    lexicon = counts.where((t > 0) & (odds > LEAST_ODDS) & (surprise > least) & (F.col("settings") >= min(least / -log(base), ENOUGH_SETTINGS)))
+    rows = lexicon.select("word", "toxic", "clean", odds.alias("odds")).collect()  # significant words only
     words = [r for r in rows if not r["word"].startswith("^")]
     seen = sum(r["toxic"] for r in words) / total["toxic"], sum(r["clean"] for r in words) / total["clean"]
     return ToxicityModel(
