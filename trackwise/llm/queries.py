@@ -15,6 +15,7 @@ from trackwise.llm.labelled import fold
 from trackwise.llm.packing import pack_documents
 from trackwise.llm.pieces import digest_pieces
 from trackwise.llm.quality import learn_quality
+from trackwise.llm.repeats import without_repeated_passages
 from trackwise.llm.sharding import place_on_shards
 from trackwise.llm.simhash import near_copies
 from trackwise.llm.token_files import read_document_spans, write_token_files
@@ -81,3 +82,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = table(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 0
     model = learn_toxicity(documents, table(spark, folder, "labels"), ~held_out)
     return _scored(documents, held_out, model.score(F.col("text")))
+
+
+def removed_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that come more than once."""
+    return without_repeated_passages(table(spark, folder, "documents"))
