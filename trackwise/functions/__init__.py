@@ -14,7 +14,7 @@ from trackwise.functions.json import (
     has_key,
     json_array,
     label_names,
-    scalar_or_null,
+    scalar_text,
     typed_rows,
     whole_value,
 )
@@ -23,6 +23,6 @@ from trackwise.functions.values import integer_or_null, offset_time, utc_time
 
 __all__ = [
     "midnight", "monday", "org_of", "whole_days", "whole_hours", "window_start",
-    "has_key", "json_array", "label_names", "scalar_or_null", "typed_rows", "whole_value",
+    "has_key", "json_array", "label_names", "scalar_text", "typed_rows", "whole_value",
     "lower_median", "integer_or_null", "offset_time", "utc_time",
 ]

@@ -3,8 +3,10 @@
 Every reader uses ``from_json``, so all of them agree on what a record says.  A
 text counts only when it is one whole JSON value of the expected kind with
 nothing after it.  The parser doesn't check that by itself: it keeps the fields
-it read before the text was cut, and ignores what follows the value.  So texts
-are read as the single element of an array, which fails in both cases.
+it read before the text was cut, and ignores what follows the value.  So each text
+is read as the first of two array elements.  The second holds the text's own hash,
+which no text can hold itself.  Only where that comes back has the parser read
+exactly one value, up to its end.
 """
 
 from __future__ import annotations
@@ -17,9 +19,23 @@ STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNume
 
 
 def whole_value(text: Column, schema: str) -> Column:
-    """``text`` read as one JSON value of ``schema``; NULL when it is anything else."""
-    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT_JSON)
-    return F.element_at(F.transform(F.array(read), lambda values: F.when(F.size(values) == 1, values[0])), 1)
+    """``text`` read as one JSON value of ``schema``, a struct or an array of strings; NULL when it is anything else.
+
+    A struct comes with one more field, ``_end``.
+    """
+    mark = F.xxhash64(text).cast("string")
+    if schema.startswith("struct<"):
+        end, schema = F.concat(F.lit('{"_end":"'), mark, F.lit('"}')), schema.replace("struct<", "struct<_end:string,", 1)
+    else:
+        end = F.concat(F.lit('["'), mark, F.lit('"]'))
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), f"array<{schema}>", STRICT_JSON)
+
+    def first_of_two(values: Column) -> Column:
+        last = F.get(values, F.lit(1))
+        found = last["_end"] if schema.startswith("struct<") else F.get(last, F.lit(0))
+        return F.when((F.size(values) == 2) & (found == mark), values[0])
+
+    return F.element_at(F.transform(F.array(read), first_of_two), 1)
 
 
 def typed_rows(df: DataFrame, schema: str, text: str = "payload", name: str = "_r", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -46,23 +62,44 @@ def has_key(record: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(record), key), F.lit(False))
 
 
-def scalar_or_null(value: Column, text: Column, path: str) -> Column:
-    """``value``, read as a string from ``path`` of the JSON ``text``, unless an object or array stands there.
+# A string of a JSON text, or else a number.
+_STRING_OR_NUMBER = r'''("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'''
+
+
+def _with_numbers_as_strings(text: Column) -> Column:
+    """A JSON text with quotes around its numbers, so that a parser keeps their characters.
 
-    Only values that start like one need a second look at the record.
+    Control characters can't stand in valid JSON as they are.  One marks the place of
+    each quote, and both of a string's marks go again.
     """
+    marked = F.regexp_replace(text, F.lit(_STRING_OR_NUMBER), F.lit("$1\u0001$2\u0001"))
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
 
-    def holds(kind: str) -> Column:
-        keys = path.split(".")
+
+def scalar_text(value: Column, text: Column, path: str) -> Column:
+    """The scalar at ``path`` of the JSON ``text`` as the text spells it; NULL where an object or array stands.
+
+    ``value`` is what a parse into a string gave.  That is right unless it starts
+    like an object or array, or looks like a number that can be written in several
+    ways.  Only such values need a second look at the record.
+    """
+    keys = path.split(".")
+
+    def found(text: Column, kind: str) -> Column:
         schema = kind
         for key in reversed(keys):
             schema = f"struct<{key}:{schema}>"
-        found = F.from_json(text, schema, STRICT_JSON)
+        field = F.from_json(text, schema, STRICT_JSON)
         for key in keys:
-            found = found[key]
-        return found.isNotNull()
-
-    return F.when(~value.rlike(r"^[\[{]"), value).when(~(holds("array<string>") | holds("map<string,string>")), value)
+            field = field[key]
+        return field
+
+    nested = found(text, "array<string>").isNotNull() | found(text, "map<string,string>").isNotNull()
+    return (
+        F.when(value.rlike(r"^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$") & value.rlike("[.eE]|^-?0$"), found(_with_numbers_as_strings(text), "string"))
+        .when(~value.rlike(r"^[\[{]"), value)
+        .when(~nested, value)
+    )
 
 
 def label_names(labels: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.functions.json import label_names, scalar_or_null, typed_rows
+from trackwise.functions.json import label_names, scalar_text, typed_rows
 from trackwise.functions.values import integer_or_null, offset_time, utc_time
 
 ISSUE_COLUMNS = [
@@ -85,7 +85,7 @@ def curate_issues_basic(raw: DataFrame) -> DataFrame:
         value = r
         for key in path.split("."):
             value = value[key]
-        return scalar_or_null(value, F.col("payload"), path)
+        return scalar_text(value, F.col("payload"), path)
 
     return typed_rows(raw, BASIC_FIELDS, keep=("payload",)).select(
         scalar("id").alias("issue_id"),
