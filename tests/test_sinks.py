@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import compare
 from trackwise.plans import jobs
 from trackwise.sources import landing, pages, tables
+from trackwise.sources.releases import released
 from trackwise.sources.sinks import append_table, overwrite_table, read_table
 
 
@@ -91,14 +93,70 @@ def test_saved_page_files_explode_in_order(spark, scratch):
                                                     "issues").collect()] == ["issues"]
 
 
-def test_a_second_sync_appends_only_its_own_batches(spark, sf0001, scratch):
+def test_each_page_is_loaded_once(spark, sf0001, scratch):
     p, r, runs = tables.issue_pages(spark, sf0001), tables.pr_pages(spark, sf0001), tables.sync_runs(spark, sf0001)
-    first = p.filter(F.col("repo") < "m")
-    jobs.sync(spark, first, r.limit(0), runs, scratch)
-    jobs.sync(spark, p, r.limit(0), runs, scratch)
-    # the first run's batches are loaded twice (like a rerun); nothing else repeats
-    expected = pages.ingest_issues(first, runs).unionByName(pages.ingest_issues(p, runs))
-    assert _rows(read_table(spark, scratch, "raw_issues")) == _rows(expected)
+    some = F.col("repo") < "m"
+    jobs.sync(spark, p.filter(some), r.limit(0), runs, scratch)
+    jobs.sync(spark, p, r.limit(0), runs.filter(some), scratch)  # the other pages' runs aren't recorded yet
+    assert _rows(read_table(spark, scratch, "raw_issues")) == _rows(pages.ingest_issues(p.filter(some), runs))
+    counts = [jobs.sync(spark, p, r, runs, scratch).collect() for _ in range(2)]
+    assert sorted(counts[0]) == sorted(counts[1]) and sum(c.prs for c in counts[0]) > 0
+    assert _rows(read_table(spark, scratch, "raw_issues")) == _rows(pages.ingest_issues(p, runs))
+    assert _rows(read_table(spark, scratch, "raw_prs")) == _rows(pages.ingest_prs(r))
+    unreadable = pages.unreadable_pages(p, "issues").count() + pages.unreadable_pages(r, "prs").count()
+    assert read_table(spark, scratch, "quarantine_pages").count() == unreadable
+
+
+@pytest.mark.parametrize("writes", range(6))
+def test_a_stopped_sync_is_made_whole_by_the_next(spark, sf0001, scratch, monkeypatch, writes):
+    p, r, runs = tables.issue_pages(spark, sf0001), tables.pr_pages(spark, sf0001), tables.sync_runs(spark, sf0001)
+    p, r = p.filter(F.col("repo") < "d"), r.filter(F.col("repo") < "d")
+    left = [writes]
+
+    def stopping(write):
+        def step(*args):
+            if not left[0]:
+                raise InterruptedError
+            left[0] -= 1
+            return write(*args)
+
+        return step
+
+    with monkeypatch.context() as patch:
+        for module, name in ((jobs, "write_new"), (jobs, "write_more"), (landing, "write_landing"), (jobs, "release")):
+            patch.setattr(module, name, stopping(getattr(module, name)))
+        with pytest.raises(InterruptedError):
+            jobs.sync(spark, p, r, runs, scratch)
+    assert not released(spark, scratch, "raw_issues")
+    jobs.sync(spark, p, r, runs, scratch)
+    assert _rows(read_table(spark, scratch, "raw_issues")) == _rows(pages.ingest_issues(p, runs))
+    assert _rows(read_table(spark, scratch, "raw_prs")) == _rows(pages.ingest_prs(r))
+
+
+def test_a_sync_reads_only_its_own_landing_files(spark, scratch):
+    path = os.path.join(scratch, "landing")
+    schema = "payload string, repo string, kind string, tag string"
+    repos = ["a/b", "a b", "50%", "x=y:[z]?*^", "it's \\ #1", "é"]
+    landing.write_landing(spark.createDataFrame([('{"n":%d}' % i, repo, "issues", "t") for i, repo in enumerate(repos)], schema), path)
+    for i, repo in enumerate(repos):
+        found = landing.read_batches(spark, path, spark.createDataFrame([("", repo, "issues", "t")], schema))
+        assert [tuple(r) for r in found.collect()] == [('{"n":%d}' % i, repo, "issues", "t")]
+        assert len(found.inputFiles()) == 1
+    assert landing.read_batches(spark, path, spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, scratch):
+    old = spark.range(3)
+    overwrite_table(old, scratch, "derived")
+    with pytest.raises(Exception, match="made to fail"):
+        overwrite_table(old.select(F.when(F.col("id") == 2, F.raise_error(F.lit("made to fail"))).alias("id")), scratch, "derived")
+    assert _rows(read_table(spark, scratch, "derived")) == _rows(old)
+    append_table(old, scratch, "derived")
+    assert read_table(spark, scratch, "derived").count() == 6
+    overwrite_table(spark.range(1), scratch, "derived")
+    assert read_table(spark, scratch, "derived").count() == 1
+    with pytest.raises(ValueError):
+        read_table(spark, scratch, "other")
 
 
 def test_markdown_digests_round_trip(spark, scratch):

@@ -77,20 +77,14 @@ def sync_gaps(sync_runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("gap_end") > F.col("gap_start")).select("repo", "run_id", "gap_start", "gap_end")
 
 
-def sync_run_counts(
-    issue_pages: DataFrame, pr_pages: DataFrame, kept_issues: DataFrame, prs: DataFrame, sync_runs: DataFrame
-) -> DataFrame:
+def sync_run_counts(outcomes: DataFrame, sync_runs: DataFrame) -> DataFrame:
     """Per run found in the fetched pages: issue records kept and PR records loaded.
 
-    Runs whose pages were empty or unreadable report zeros.
+    ``outcomes`` has the pages' records (see ``pages.sync_outcomes``).  Runs whose pages
+    were empty or unreadable report zeros.
     """
-    runs = issue_pages.select("run_id").unionByName(pr_pages.select("run_id")).distinct()
-    issues = kept_issues.groupBy("run_id").agg(F.count("*").alias("issues"))
-    pulls = prs.groupBy("run_id").agg(F.count("*").alias("prs"))
-    zero = F.lit(0).cast("long")
-    return (
-        runs.join(sync_runs.select("run_id", "repo", "tag"), "run_id")
-        .join(issues, "run_id", "left")
-        .join(pulls, "run_id", "left")
-        .select("run_id", "repo", "tag", F.coalesce("issues", zero).alias("issues"), F.coalesce("prs", zero).alias("prs"))
+    loaded = F.col("payload").isNotNull()
+    counts = outcomes.groupBy("run_id").agg(
+        F.count_if(loaded & (F.col("kind") == "issues")).alias("issues"), F.count_if(loaded & (F.col("kind") == "prs")).alias("prs")
     )
+    return counts.join(sync_runs.select("run_id", "repo", "tag"), "run_id").select("run_id", "repo", "tag", "issues", "prs")

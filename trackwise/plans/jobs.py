@@ -1,9 +1,10 @@
 """Jobs that write tables: sync, daily aggregation, weekly digest, full refresh.
 
-Each job takes explicit input and output folders.  Derived tables are fully
-replaced, so a job stopped part-way is made whole by running it again; each
-stage reads its inputs back from storage, which also cuts the lineage a lost
-executor would otherwise have to recompute.  The ``*_job`` variants taking
+Each job takes explicit input and output folders.  What it writes counts only once
+it is released (see ``sources.releases``), so readers never see half a result, and a
+job stopped part-way is made whole by running it again.  Each stage reads its inputs
+back from storage, which also cuts the lineage a lost executor would otherwise have
+to recompute.  The ``*_job`` variants taking
 ``(spark, folder)`` write under a fresh run folder of the session's work root
 and return what they wrote.
 """
@@ -22,6 +23,7 @@ from trackwise.operators.digest import outline_digest
 from trackwise.plans.tables import HISTORY_FIRST, HISTORY_LAST, NEXT_AS_OF, REPORT_AS_OF, REPORT_START, Tables, mondays
 from trackwise.session import run_folder, use_utc
 from trackwise.sources import landing, pages
+from trackwise.sources.releases import Written, release, released, write_more, write_new, written_table
 from trackwise.sources.sinks import (
     append_table,
     ensure_namespace,
@@ -38,49 +40,54 @@ DERIVED_TABLES = [
 ]
 
 
+def _publish(spark: SparkSession, root: str, namespace: str, tables: list[Written]) -> None:
+    """Let readers of ``root`` and of ``namespace`` change over to the new ``tables``."""
+    release(spark, root, *tables)
+    for table in tables:
+        register_table(spark, namespace, root, table)
+
+
 def aggregate_daily(spark: SparkSession, raw_issues: DataFrame, root: str, namespace: str = "tracker") -> DataFrame:
     """The daily aggregation: raw issues to the basic curated issues, stored,
     then to its weekly cohort table, stored.  Returns the weekly table."""
     use_utc(spark)
     ensure_namespace(spark, namespace)
-    overwrite_table(curate_issues_basic(raw_issues), root, "curated_issues")
-    weekly = backlog.weekly_cohort(read_table(spark, root, "curated_issues"))
-    overwrite_table(weekly, root, "weekly_cohort")
-    for name in ("curated_issues", "weekly_cohort"):
-        register_table(spark, namespace, root, name)
-    return read_table(spark, root, "weekly_cohort")
+    curated = write_new(curate_issues_basic(raw_issues), root, "curated_issues")
+    weekly = write_new(backlog.weekly_cohort(written_table(spark, root, curated)), root, "weekly_cohort")
+    _publish(spark, root, namespace, [curated, weekly])
+    return written_table(spark, root, weekly)
 
 
 def refresh(spark: SparkSession, raw_issues: DataFrame, raw_prs: DataFrame, root: str,
             start=REPORT_START, as_of=REPORT_AS_OF, namespace: str = "tracker") -> DataFrame:
     """Rebuild every derived table under ``root`` in dependency order, and keep them in ``namespace``.
 
-    Returns one row per table with its row count, read from the stored tables.
+    Readers change over to all new tables together, at the end.  Returns one row per
+    table with its row count, read from the stored tables.
     """
     use_utc(spark)
     ensure_namespace(spark, namespace)
+    tables = {}
 
     def build(name: str, df: DataFrame) -> DataFrame:
-        overwrite_table(df, root, name)
-        register_table(spark, namespace, root, name)
-        return read_table(spark, root, name)
+        written = write_new(df, root, name)
+        tables[name] = written
+        return written_table(spark, root, written)
 
-    build("curated_issues", curate_issues_basic(raw_issues))
+    curated = build("curated_issues", curate_issues_basic(raw_issues))
     issues = build("issues", curate_issues(raw_issues))
     prs = build("pull_requests", curate_prs(raw_prs))
     daily = build("daily_issue_backlog", backlog.daily_backlog(issues, as_of, start))
     build("weekly_velocity", backlog.weekly_velocity(daily, prs))
-    build("weekly_cohort", backlog.weekly_cohort(read_table(spark, root, "curated_issues")))
+    build("weekly_cohort", backlog.weekly_cohort(curated))
     build("pr_cycle_times", pulls.pr_cycle_times(prs))
     build("bug_hotspots", hotspots.bug_hotspots(issues, as_of))
+    _publish(spark, root, namespace, list(tables.values()))
     counts = [
-        read_table(spark, root, name).groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows"))
+        written_table(spark, root, tables[name]).groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows"))
         for name in DERIVED_TABLES
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def weekly_digest(spark: SparkSession, weekly: DataFrame, hotspot_table: DataFrame, root: str, as_of=REPORT_AS_OF,
@@ -99,32 +106,34 @@ def weekly_digest(spark: SparkSession, weekly: DataFrame, hotspot_table: DataFra
 
 
 def sync(spark: SparkSession, issue_pages: DataFrame, pr_pages: DataFrame, sync_runs: DataFrame, root: str) -> DataFrame:
-    """The sync: fetched pages become landing files and rows appended to the raw tables.
-
-    Unreadable pages go to ``root/quarantine_pages``.  The kept records are
-    staged once in ``root/staged_records`` (so page bodies are not parsed
-    again for each output), written as landing files under ``root/landing``
-    (a tag written again replaces only its own files), and the landing files
-    of this run's batches are appended to ``root/raw_issues`` and
-    ``root/raw_prs`` without deduplication.  Returns per-run counts of kept
-    issue records and PR records.
+    """The sync: fetched pages become landing files and rows added to the raw tables.
+
+    Pages are parsed once, into ``root/sync_outcomes``.  Their records are written as
+    landing files under ``root/landing``, where a tag written again replaces only its own
+    files.  The rows of this sync's files are then added to ``raw_issues`` and ``raw_prs``
+    without deduplication, and unreadable pages to ``quarantine_pages``.
+
+    The table ``loaded_pages`` lists the pages behind these rows and is released together
+    with them.  So a sync that stopped anywhere can be run again, also with more pages:
+    each fetched page is loaded once.  An issue page whose run isn't recorded yet is left for
+    a later sync.  Returns per-run counts of kept issue records and PR records.
     """
     use_utc(spark)
-    quarantine = pages.unreadable_pages(issue_pages, "issues").unionByName(pages.unreadable_pages(pr_pages, "prs"))
-    append_table(quarantine, root, "quarantine_pages")
-    kept = pages.ingest_issues(issue_pages, sync_runs, with_run=True).withColumn("kind", F.lit("issues"))
-    prs = pages.ingest_prs(pr_pages, with_run=True).withColumn("kind", F.lit("prs"))
-    overwrite_table(kept.unionByName(prs), root, "staged_records")
-    staged = read_table(spark, root, "staged_records")
-    fetched = pages.readable_batches(issue_pages, "issues").unionByName(pages.readable_batches(pr_pages, "prs"))
-    landing.write_landing(staged.select("payload", "repo", "kind", "tag"), f"{root}/landing", fetched)
-    batches = staged.select("repo", "kind", "tag").distinct()
-    landed = landing.read_landing(spark, f"{root}/landing").join(batches, ["repo", "kind", "tag"], "left_semi")
-    append_table(landed.filter(F.col("kind") == "issues").select("payload", "repo", "tag"), root, "raw_issues")
-    append_table(landed.filter(F.col("kind") == "prs").select("payload", "repo", "tag"), root, "raw_prs")
-    return syncs.sync_run_counts(
-        issue_pages, pr_pages, staged.filter(F.col("kind") == "issues"), staged.filter(F.col("kind") == "prs"), sync_runs
-    )
+    outcomes = written_table(spark, root, write_new(pages.sync_outcomes(issue_pages, pr_pages, sync_runs), root, "sync_outcomes"))
+    page = ["kind", "run_id", "page", "fetched"]
+    new_pages = outcomes.where("not waiting").select(page).distinct()
+    if released(spark, root, "loaded_pages"):
+        new_pages = new_pages.join(read_table(spark, root, "loaded_pages"), page, "left_anti")
+    loaded = write_more(new_pages, root, "loaded_pages")
+    new = outcomes.join(written_table(spark, root, loaded), page, "left_semi")
+    records = new.where("payload is not null").select("payload", "repo", "kind", "tag")
+    fetched = new.groupBy("repo", "kind", "tag").agg(F.every("readable").alias("whole")).where("whole")
+    landing.write_landing(records, f"{root}/landing", fetched.drop("whole"))
+    landed = landing.read_batches(spark, f"{root}/landing", records)
+    added = [write_more(landed.where(F.col("kind") == kind).select("payload", "repo", "tag"), root, f"raw_{kind}") for kind in ("issues", "prs")]
+    unreadable = write_more(new.where("not readable").select("kind", "run_id", "repo", "tag", "page", "body"), root, "quarantine_pages")
+    release(spark, root, loaded, unreadable, *added)
+    return syncs.sync_run_counts(outcomes, sync_runs)
 
 
 def landing_roundtrip(spark: SparkSession, issue_pages: DataFrame, pr_pages: DataFrame, sync_runs: DataFrame,

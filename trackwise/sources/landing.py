@@ -9,10 +9,14 @@ by '/' or letter case.  Writing a tag again replaces only that tag's files
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LANDING_SCHEMA = "payload string, repo string, kind string, tag string"
+# Characters that partition folders spell as a percent sign and two digits.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def envelope(records: DataFrame) -> DataFrame:
@@ -54,3 +58,24 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     file's place and stay strings (no partition type inference).
     """
     return spark.read.schema(LANDING_SCHEMA).json(path).select("payload", "repo", "kind", "tag")
+
+
+def batch_folder(repo: str, kind: str, tag: str) -> str:
+    """Where a batch's files lie, below the landing folder."""
+
+    def spelled(value: str) -> str:
+        return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
+    return f"repo={spelled(repo)}/kind={spelled(kind)}/tag={spelled(tag)}"
+
+
+def read_batches(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
+    """Load only the landing files of ``batches`` (``repo``, ``kind``, ``tag``).
+
+    Their folders are named to the reader, so it doesn't list or open what other
+    syncs landed.  Only these names pass through the calling process.
+    """
+    folders = [f"{path}/{batch_folder(*b)}" for b in batches.select("repo", "kind", "tag").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    return spark.read.schema(LANDING_SCHEMA).option("basePath", path).json(folders).select("payload", "repo", "kind", "tag")

@@ -39,14 +39,6 @@ def unreadable_pages(pages: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def readable_batches(pages: DataFrame, kind: str) -> DataFrame:
-    """The (repo, kind, tag) batches whose pages were all readable."""
-    readable = page_array(F.col("body")).isNotNull()
-    return pages.groupBy("repo", "tag").agg(F.every(readable).alias("whole")).filter("whole").select(
-        "repo", F.lit(kind).alias("kind"), "tag"
-    )
-
-
 def explode_records(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per record of every readable page.
 
@@ -89,7 +81,9 @@ def page_outcomes(pages: DataFrame, *keep: str) -> DataFrame:
     ).select(*keep, "readable", (F.col("pos") + 1).cast("int").alias("position"), "record")
 
 
-def classify_feed_records(issue_pages: DataFrame, sync_runs: DataFrame, *, every_page: bool = False) -> DataFrame:
+def classify_feed_records(
+    issue_pages: DataFrame, sync_runs: DataFrame, *, every_page: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Issue-feed records with their run's window and how the feed filter treats them.
 
     ``is_pr``: the record has a ``pull_request`` key.  ``in_window``: its
@@ -98,10 +92,12 @@ def classify_feed_records(issue_pages: DataFrame, sync_runs: DataFrame, *, every
     Spark broadcasts it when its measured size allows and shuffles otherwise.
     A page whose run is unknown has no window, so none of its records is kept.
     With ``every_page``, pages without records have a row too (see :func:`page_outcomes`).
+    ``keep`` names more columns of the pages to carry, or ``window_start``.
     """
     runs = sync_runs.select("run_id", window_start(F.col("since"), F.col("started_at")).alias("window_start"))
     explode = page_outcomes if every_page else explode_records
-    records = explode(issue_pages.join(runs, "run_id", "left"), "run_id", "repo", "tag", "window_start")
+    carried = dict.fromkeys(["run_id", "repo", "tag", "window_start", *keep])
+    records = explode(issue_pages.join(runs, "run_id", "left"), *carried)
     updated = utc_time(whole_value(F.col("record"), "struct<updated_at:string>")["updated_at"])
     return records.select(
         "run_id",
@@ -111,6 +107,7 @@ def classify_feed_records(issue_pages: DataFrame, sync_runs: DataFrame, *, every
         "record",
         has_key(F.col("record"), "pull_request").alias("is_pr"),
         F.coalesce(updated >= F.col("window_start"), F.lit(False)).alias("in_window"),
+        *keep,
     )
 
 
@@ -131,3 +128,29 @@ def ingest_prs(pr_pages: DataFrame, *, with_run: bool = False) -> DataFrame:
     records = explode_records(pr_pages, "run_id", "repo", "tag")
     cols = [F.col("record").alias("payload"), "repo", "tag"]
     return records.select(*cols, "run_id") if with_run else records.select(*cols)
+
+
+def sync_outcomes(issue_pages: DataFrame, pr_pages: DataFrame, sync_runs: DataFrame) -> DataFrame:
+    """What a sync makes of fetched pages, with each page parsed once.
+
+    One row per record, and one for a page without any.  ``payload`` is the record if it
+    is to be loaded, ``readable`` tells whether the page was, and ``body`` holds the page
+    if it wasn't.  ``fetched`` is a hash of the page's text.  Issue pages whose run isn't
+    recorded yet can't be judged and are ``waiting``.
+    """
+    key = ["run_id", "repo", "tag", "page"]
+
+    def shaped(rows: DataFrame, kind: str, kept: Column, waiting: Column) -> DataFrame:
+        return rows.select(
+            F.lit(kind).alias("kind"),
+            *key,
+            F.xxhash64("body").alias("fetched"),
+            "readable",
+            waiting.alias("waiting"),
+            F.when(~F.col("readable"), F.col("body")).alias("body"),
+            F.when(kept, F.col("record")).alias("payload"),
+        )
+
+    feed = classify_feed_records(issue_pages, sync_runs, every_page=True, keep=("page", "body", "window_start"))
+    issues = shaped(feed, "issues", ~F.col("is_pr") & F.col("in_window"), F.col("readable") & F.col("window_start").isNull())
+    return issues.unionByName(shaped(page_outcomes(pr_pages, *key, "body"), "prs", F.lit(True), F.lit(False)))

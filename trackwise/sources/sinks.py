@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackwise.sources.releases import Written, release, released, write_more, write_new
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
 
+def overwrite_table(df: DataFrame, root: str, name: str) -> None:
+    """Replace the table ``name`` under ``root`` with ``df``.
 
-def overwrite_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace the table ``name`` under ``root`` with ``df``; returns its path."""
-    path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    Until ``df`` is written as a whole, and if that fails, readers get the old table.
+    """
+    release(df.sparkSession, root, write_new(df, root, name))
 
 
-def append_table(df: DataFrame, root: str, name: str) -> str:
-    """Add ``df``'s rows to the table ``name``; existing rows are untouched."""
-    path = table_path(root, name)
-    df.write.mode("append").parquet(path)
-    return path
+def append_table(df: DataFrame, root: str, name: str) -> None:
+    """Add ``df``'s rows to the table ``name``, all of them or none; existing rows are untouched."""
+    release(df.sparkSession, root, write_more(df, root, name))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    folders = released(spark, root, name)
+    if not folders:
+        raise ValueError(f"no table {name} under {root}")
+    return spark.read.parquet(*folders.values())
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
@@ -33,12 +33,12 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
 
 
-def register_table(spark: SparkSession, namespace: str, root: str, name: str) -> None:
-    """Make the stored table ``name`` under ``root`` readable as ``namespace.name``.
+def register_table(spark: SparkSession, namespace: str, root: str, written: Written) -> None:
+    """Make a written table readable as ``namespace.name``.
 
-    The catalog only points to the files; a table registered before is pointed to the new place.
+    The catalog only points to the files; a table registered before is pointed to the new ones.
     """
-    table, path = f"`{namespace}`.`{name}`", table_path(root, name).replace("'", "\\'")
+    table, path = f"`{namespace}`.`{written.name}`", f"{root}/{written.folder}".replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
