@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 
+import pytest
 from trackwise.operators import digest
 from trackwise.plans import reports
 
@@ -52,3 +54,23 @@ def test_repository_digests_state_their_own_figures(spark, sf0001):
     assert texts.keys() == weeks.keys()
     for repo, report in weeks.items():
         assert f"issues closed {report['issues_closed']}, prs merged {report['prs_merged']}" in texts[repo]
+
+
+def test_finished_prompts_are_not_asked_again(spark, scratch):
+    # made-up prompts and a made-up model that writes down its calls and once fails
+    prompts = spark.createDataFrame([(f"p{i}", i) for i in range(6)], "prompt string, report_date int").coalesce(1)
+    calls, answers = os.path.join(scratch, "calls"), "file:" + os.path.join(scratch, "answers")
+
+    def model(prompt, fail=True):
+        if prompt == "p4" and fail:
+            raise ValueError("no answer")
+        with open(calls, "a") as file:
+            file.write(prompt + "\n")
+        return f"# {prompt} é"
+
+    with pytest.raises(Exception, match="no answer"):
+        digest.summarize(prompts, model, tasks=1, answers=answers).collect()
+    texts = digest.summarize(prompts, lambda p: model(p, False), tasks=1, answers=answers).collect()
+    assert sorted((r["report_date"], r["text"]) for r in texts) == [(i, f"# p{i} é") for i in range(6)]
+    with open(calls) as file:
+        assert sorted(file.read().split()) == [f"p{i}" for i in range(6)]

@@ -11,6 +11,7 @@ from trackwise.operators.backlog import stream_day_counts
 from trackwise.operators.curate import curate_issues
 from trackwise.operators.snapshots import latest_issue_snapshot, latest_pr_snapshot
 from trackwise.sources import pages, tables
+from trackwise.sources.releases import released
 from trackwise.streaming import ingest, state
 
 
@@ -24,14 +25,15 @@ def _same(a, b):
 
 def test_issue_ingest_stream_restarts_without_loss(spark, sf0001, scratch):
     issue_pages, runs = tables.issue_pages(spark, sf0001), tables.sync_runs(spark, sf0001)
-    inbox = os.path.join(scratch, "inbox")
+    inbox, recorded = os.path.join(scratch, "inbox"), os.path.join(scratch, "runs")
+    runs.write.parquet(recorded)
     # pages of some repositories land first, the rest later
     first, second = issue_pages.filter(F.col("repo") < "m"), issue_pages.filter(F.col("repo") >= "m")
     first.repartition(3).write.parquet(inbox + "/a")
-    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", lambda: runs, scratch))
+    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", recorded, scratch))
     second.repartition(3).write.parquet(inbox + "/b")
     # a restarted stream with the same checkpoint picks up only the new files
-    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", lambda: runs, scratch))
+    ingest.await_all(ingest.ingest_issue_stream(spark, inbox + "/*", recorded, scratch))
     _same(pages.ingest_issues(issue_pages, runs), ingest.ingested_issues(spark, scratch))
     quarantined = spark.read.parquet(os.path.join(scratch, "quarantine_pages_issues")).count()
     assert quarantined == pages.unreadable_pages(issue_pages, "issues").count()
@@ -39,12 +41,18 @@ def test_issue_ingest_stream_restarts_without_loss(spark, sf0001, scratch):
 
 def test_pages_wait_for_their_run(spark, sf0001, scratch):
     issue_pages, runs = tables.issue_pages(spark, sf0001), tables.sync_runs(spark, sf0001)
-    inbox = os.path.join(scratch, "inbox")
+    inbox, recorded = os.path.join(scratch, "inbox"), os.path.join(scratch, "runs")
     issue_pages.repartition(2).write.parquet(inbox)
     early = runs.filter(F.col("repo") < "m")
-    for known in (early, early, runs, runs):  # the other runs are recorded after their pages, with no new page
-        ingest.await_all(ingest.ingest_issue_stream(spark, inbox, lambda: known, scratch))
+    batches = []
+    # the other runs are recorded after their pages, with no new page; at last all are recorded once more
+    for new, known in ((early, early), (None, early), (runs.exceptAll(early), runs), (None, runs), (runs.limit(9), runs)):
+        if new:
+            new.write.mode("append").parquet(recorded)
+        ingest.await_all(ingest.ingest_issue_stream(spark, inbox, recorded, scratch))
         _same(pages.ingest_issues(issue_pages, known), ingest.ingested_issues(spark, scratch))
+        batches.append(len([n for n in os.listdir(os.path.join(scratch, "raw_issues")) if n.isdigit()]))
+    assert batches[0] == batches[1] < batches[2] == batches[3] < batches[4]  # nothing new, no batch
     assert pages.ingest_issues(issue_pages, early).count() < pages.ingest_issues(issue_pages, runs).count()
 
 
@@ -115,3 +123,19 @@ def test_merged_batches_are_not_merged_again(spark, sf0001, scratch):
     state.upsert_issue_batches(raw.filter(F.col("tag") < "2025-03-01"), path)
     rows, _ = state.unmerged(raw, path)
     assert rows.agg(F.min("tag")).first()[0] >= "2025-03-01"
+
+
+def test_a_merge_rewrites_only_the_part_of_a_changed_key(spark, sf0001, scratch):
+    raw = tables.raw_issues(spark, sf0001)
+    path = os.path.join(scratch, "issue_state")
+    state.upsert_issue_batches(raw.limit(0), path)
+    assert state.issue_state(spark, path).count() == 0
+    state.upsert_issue_batches(raw, path)
+    before = released(spark, path, "rows")
+    # made up: one issue changes
+    changed = '{"number":1,"title":"new","updated_at":"2030-01-01T00:00:00Z","repository":{"full_name":"x/y"}}'
+    grown = raw.unionByName(spark.createDataFrame([(changed, "x/y", "2030-01-01")], raw.schema))
+    state.upsert_issue_batches(grown, path)
+    after = released(spark, path, "rows")
+    assert len([part for part in after if after[part] != before.get(part)]) == 1 < len(after)
+    _same(latest_issue_snapshot(grown), state.issue_state(spark, path))

@@ -164,13 +164,18 @@ def digest_prompts(reports: DataFrame, as_of=None, *, keep: tuple[str, ...] = ()
     )
 
 
-def summarize(prompts: DataFrame, generate: Callable[[str], str], *, keep: tuple[str, ...] = (), tasks: int = 64) -> DataFrame:
+def summarize(prompts: DataFrame, generate: Callable[[str], str], *, keep: tuple[str, ...] = (), tasks: int = 64,
+              answers: str | None = None) -> DataFrame:
     """Markdown ``text`` for every prompt row, from the caller's ``generate``.
 
     ``generate`` maps one prompt to one Markdown text (for example a call to a
-    hosted model).  It runs in Arrow batches on the executors, once per prompt
-    row; Spark may retry a task, so it should tolerate repeated calls.  Calls are
-    slow next to the rows' size, so prompts are dealt over ``tasks`` tasks.
+    hosted model).  It runs in Arrow batches on the executors.  Calls are slow next to
+    the rows' size, so prompts are dealt over ``tasks`` tasks.
+
+    ``answers`` is a folder that all executors share.  Each text is stored there as
+    soon as it is made, under its prompt's hash.  A task that Spark runs again, or a
+    job that is started again, then calls ``generate`` only for prompts without a text.
+    Use a new folder for another model.
     """
     cols = list(dict.fromkeys([*keep, "report_date", "prompt"]))
     out_cols = list(dict.fromkeys([*keep, "report_date"]))
@@ -179,16 +184,43 @@ def summarize(prompts: DataFrame, generate: Callable[[str], str], *, keep: tuple
     )
 
     _ship_by_value(generate)
+    _ship_by_value(_stored_answers)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        answer = _stored_answers(generate, answers) if answers else generate
         for pdf in batches:
             out = pdf[out_cols].copy()
-            out["text"] = [generate(p) for p in pdf["prompt"]]
+            out["text"] = [answer(p) for p in pdf["prompt"]]
             yield out
 
     return prompts.select(*cols).repartition(tasks).mapInPandas(run, schema)
 
 
+def _stored_answers(generate: Callable[[str], str], folder: str) -> Callable[[str], str]:
+    """``generate`` with its texts kept as files in ``folder``, a path or an address that Arrow can open."""
+    import uuid
+    from hashlib import sha256
+
+    from pyarrow.fs import FileSystem, FileType
+
+    # Hadoop's way to write local and S3 addresses
+    address = folder.removeprefix("file:") if folder.startswith("file:/") else folder.replace("s3a://", "s3://", 1)
+    files, root = FileSystem.from_uri(address)
+
+    def answer(prompt: str) -> str:
+        path = f"{root}/{sha256(prompt.encode()).hexdigest()}.md"
+        if files.get_file_info(path).type == FileType.NotFound:
+            files.create_dir(root, recursive=True)
+            part = f"{path}.{uuid.uuid4().hex}"
+            with files.open_output_stream(part) as file:
+                file.write(generate(prompt).encode())
+            files.move(part, path)
+        with files.open_input_stream(path) as file:
+            return file.read().decode()
+
+    return answer
+
+
 def _ship_by_value(fn: Callable) -> None:
     """Send this library's own generators to the Python workers by value, so
     the default digest runs even where the package is not installed on the

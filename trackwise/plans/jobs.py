@@ -98,7 +98,7 @@ def weekly_digest(spark: SparkSession, weekly: DataFrame, hotspot_table: DataFra
     use_utc(spark)
     report = digest.digest_report(weekly, hotspot_table, as_of)
     prompts = digest.digest_prompts(report.select("json_report"), as_of, keep=("json_report",))
-    texts = digest.summarize(prompts, generate, keep=("json_report", "prompt"))
+    texts = digest.summarize(prompts, generate, keep=("json_report", "prompt"), answers=f"{root}/answers")
     overwrite_table(texts, root, "digest_texts")
     stored = read_table(spark, root, "digest_texts")
     write_markdown(stored, f"{root}/digests")

@@ -19,6 +19,7 @@ from trackwise.plans.tables import (
     Tables,
     mondays,
 )
+from trackwise.session import run_folder
 from trackwise.sources import pages
 
 
@@ -296,7 +297,7 @@ def digest_prompts(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> D
 
 def summarize_digests(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF, generate=outline_digest) -> DataFrame:
     """A Markdown digest for the weekly report, from ``generate``."""
-    return digest.summarize(digest_prompts(spark, folder, as_of=as_of), generate)
+    return digest.summarize(digest_prompts(spark, folder, as_of=as_of), generate, answers=run_folder(spark, "answers"))
 
 
 def repo_week_reports(spark: SparkSession, folder: str, *, start=REPORT_START, as_of=REPORT_AS_OF) -> DataFrame:
@@ -309,7 +310,7 @@ def repo_week_reports(spark: SparkSession, folder: str, *, start=REPORT_START, a
 def repo_digest_summaries(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF, generate=outline_digest) -> DataFrame:
     """A Markdown digest per repository for the report week."""
     prompts = digest.digest_prompts(repo_week_reports(spark, folder, as_of=as_of), as_of, keep=("repo", "week_start"))
-    return digest.summarize(prompts, generate, keep=("repo", "week_start"))
+    return digest.summarize(prompts, generate, keep=("repo", "week_start"), answers=run_folder(spark, "answers"))
 
 
 # Ingestion and sync runs -----------------------------------------------------------------------

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.plans.tables import Tables
 from trackwise.session import run_folder, use_utc
-from trackwise.sources import tables
 from trackwise.streaming import ingest, state
 
 
@@ -19,8 +18,7 @@ def stream_ingest_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the issue-feed pages of ``folder`` continuously; returns the raw issues appended."""
     use_utc(spark)
     root = run_folder(spark, "stream_ingest_issues")
-    pages = f"{folder}/issue_pages.parquet*"
-    ingest.await_all(ingest.ingest_issue_stream(spark, pages, lambda: tables.sync_runs(spark, folder), root))
+    ingest.await_all(ingest.ingest_issue_stream(spark, f"{folder}/issue_pages.parquet*", f"{folder}/sync_runs.parquet*", root))
     return ingest.ingested_issues(spark, root)
 
 

@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG = "releases"
@@ -47,6 +47,14 @@ def write_more(df: DataFrame, root: str, name: str) -> Written:
     return Written(name, new.folder, new.folder)
 
 
+def write_parts(df: DataFrame, root: str, name: str, part: Column) -> list[Written]:
+    """Write ``df`` with a folder for each value of ``part``, which replaces that part alone once released."""
+    folder = f"{name}/{uuid.uuid4().hex}"
+    df.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(f"{root}/{folder}")
+    found = df.sparkSession.read.schema("part string").parquet(f"{root}/{folder}").distinct().collect()
+    return [Written(name, f"{folder}/part={r['part']}", r["part"]) for r in found]
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}")
@@ -78,6 +86,6 @@ def released(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     return {r["part"]: f"{root}/{r['folder']}" for r in rows if r["version"] >= start}
 
 
-def written_table(spark: SparkSession, root: str, written: Written) -> DataFrame:
-    """The rows of one written folder, released or not."""
-    return spark.read.parquet(f"{root}/{written.folder}")
+def written_table(spark: SparkSession, root: str, *written: Written) -> DataFrame:
+    """The rows of written folders, released or not."""
+    return spark.read.parquet(*[f"{root}/{w.folder}" for w in written])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trackwise.operators.backlog import stream_day_counts
 from trackwise.operators.curate import curate_issues, curate_prs
 from trackwise.operators.snapshots import LATEST_ISSUE_COLUMNS, LATEST_PR_COLUMNS, newest_per_key
+from trackwise.sources.releases import release, released, write_more, write_new, write_parts, written_table
+from trackwise.sources.sinks import read_table
 from trackwise.streaming.sources import raw_stream
 
 BATCH = "merged_batch"
 ISSUE_KEYS = ["repo", "issue_number"]
 PR_KEYS = ["repo", "pr_number"]
-BATCH_SCHEMA = "repo string, tag string, n long, fingerprint decimal(38,0)"
+STATE_PARTS = 32
 
 
 def _write_parts(rows: DataFrame, path: str) -> None:
@@ -28,42 +28,39 @@ def _write_parts(rows: DataFrame, path: str) -> None:
     )
 
 
-def _version(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """Number and folder of the state's newest finished version; 0 and None before the first."""
-    if not _exists(spark, f"{path}/versions"):
-        return 0, None
-    newest = spark.read.parquet(f"{path}/versions").agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
-    return newest["version"], f"{path}/{newest['folder']}"
-
-
-def merge_snapshots(rows: DataFrame, path: str, keys: list[str], columns: list[str], batches: DataFrame | None = None) -> None:
+def merge_snapshots(rows: DataFrame, path: str, keys: list[str], columns: list[str], batches: DataFrame | None = None,
+                    parts: int = STATE_PARTS) -> None:
     """Merge snapshot ``rows`` into the state table at ``path``, which has one row per key.
 
-    The stored rows and the new ones are reduced to the newest per key and written
-    as a new version; one more small file then switches readers to it.  Merging rows
-    again changes nothing, and rows may arrive in any order and in any parts.  A
-    stopped merge leaves the version before it in use.  ``batches`` describes what
-    was merged, for :func:`unmerged`.  One merge runs at a time; earlier versions
-    stay until they are deleted by whoever keeps the table.
+    The table is split by the keys' hash, and only parts that get new rows are written
+    again.  ``parts`` counts for a new table: choose it so that a part stays near a
+    gigabyte.  Readers change over to all new parts at once, and a stopped merge leaves
+    the old ones in use.
+
+    Merging rows again changes nothing, and rows may arrive in any order and in any
+    pieces.  ``batches`` describes what was merged, for :func:`unmerged`.  One merge runs
+    at a time; replaced parts stay until they are deleted by whoever keeps the table.
     """
-    spark = rows.sparkSession
-    number, now = _version(spark, path)
-    folder = f"{number + 1:08d}-{uuid.uuid4().hex}"
-    rows = rows.select(*columns, "payload")
-    if now:
-        rows = rows.unionByName(spark.read.parquet(f"{now}/rows"))
-        known = spark.read.parquet(f"{now}/batches")
-        batches = known if batches is None else batches.unionByName(known.join(batches, ["repo", "tag"], "left_anti"))
-    newest_per_key(rows, keys, [*columns, "payload"]).write.parquet(f"{path}/{folder}/rows")
-    if batches is None:
-        batches = spark.createDataFrame([], BATCH_SCHEMA)
-    batches.write.parquet(f"{path}/{folder}/batches")
-    spark.createDataFrame([(number + 1, folder)], "version int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    spark, columns = rows.sparkSession, [*columns, "payload"]
+    now = released(spark, path, "rows")
+    if split := [part for part in now if part]:
+        parts = int(split[0].split("-of-")[1])
+    part = F.concat(F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("string"), F.lit(f"-of-{parts}"))
+    changed = write_parts(newest_per_key(rows.select(*columns), keys, columns), path, "rows", part)
+    if known := [now[new.part] for new in changed if new.part in now]:
+        both = written_table(spark, path, *changed).unionByName(spark.read.parquet(*known))
+        changed = write_parts(newest_per_key(both, keys, columns), path, "rows", part)
+    if not now and not changed:
+        changed = [write_new(rows.select(*columns).limit(0), path, "rows")]
+    if batches is not None:
+        changed.append(write_more(batches, path, "batches"))
+    if changed:
+        release(spark, path, *changed)
 
 
 def current_state(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The newest row per key of everything merged so far."""
-    return spark.read.parquet(f"{_version(spark, path)[1]}/rows").select(*columns)
+    return read_table(spark, path, "rows").select(*columns)
 
 
 def unmerged(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -73,13 +70,11 @@ def unmerged(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     if its number of rows and the sum of their hashes are as they were then, so rows
     that join a batch later are merged too.
     """
-    spark = raw.sparkSession
-    _, now = _version(spark, path)
     print_ = F.sum(F.xxhash64("payload").cast("decimal(38,0)")).alias("fingerprint")
     batches = raw.groupBy("repo", "tag").agg(F.count("*").alias("n"), print_)
-    if not now:
+    if not released(raw.sparkSession, path, "batches"):
         return raw, batches
-    merged = spark.read.parquet(f"{now}/batches")
+    merged = read_table(raw.sparkSession, path, "batches")
     same = [batches[c].eqNullSafe(merged[c]) for c in ("repo", "tag", "n", "fingerprint")]
     new = batches.join(merged, same, "left_anti")
     found = [raw[c].eqNullSafe(new[c]) for c in ("repo", "tag")]
@@ -158,11 +153,3 @@ def _start(stream: DataFrame, merge, checkpoint: str, available_now: bool) -> St
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
