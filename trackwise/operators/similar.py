@@ -15,10 +15,13 @@ def similar_issues(latest_issues: DataFrame, percent: int = 80) -> DataFrame:
     as its answer, so only first issues are compared with other classes, however
     often a title repeats.
 
-    Two sets that are similar enough share a word among the first few of each
-    when words are ordered from the repository's rarest on, so classes meet by
-    those words only.  A pair is then checked on the whole sets.
+    Two different sets that are similar enough share at least two words, two of them
+    among the first few of each when words are ordered from the repository's rarest
+    on.  So classes meet by two such words together, which few titles share even where
+    each word is common.  A pair is then checked on the whole sets.
     """
+    if percent <= 50:
+        raise ValueError("percent must be over 50")
     words = F.array_sort(
         F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower))
     )
@@ -41,8 +44,9 @@ def similar_issues(latest_issues: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("uses", "word"))), lambda w: w["word"]).alias("words"))
     )
     n = F.size("words")
-    leading = n - F.floor((n * percent + 99) / 100).cast("int") + 1
-    keyed = ordered.withColumn("word", F.explode(F.slice("words", F.lit(1), leading)))
+    leading = F.slice("words", F.lit(1), n - F.floor((n * percent + 99) / 100).cast("int") + 2)
+    twos = F.transform(leading, lambda word, k: F.transform(F.slice(leading, k + 2, n), lambda other: F.struct(word, other)))
+    keyed = ordered.withColumn("word", F.explode(F.flatten(twos)))
     later = keyed.filter(F.col("state") == "open").alias("a")
     earlier = keyed.alias("b")
     sizes = F.size("a.words"), F.size("b.words")
