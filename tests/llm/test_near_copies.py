@@ -89,6 +89,37 @@ def test_fingerprints_find_edits(spark):
     assert same["fingerprint"] == one["fingerprint"]
 
 
+def _edits(a, b):
+    """Signs to put in or take out to make ``a`` into ``b``, by the whole table of prefixes."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(last[j - 1] if x == y else 1 + min(last[j], row[-1]))
+    return row[-1]
+
+
+def test_likeness_equals_plain_edit_distance():
+    random = np.random.default_rng(9)
+    lines = ["GET /a 200", "PUT /b 404 not found", "retry in 5 s", "done"]
+    logs = ["\n".join(random.choice(lines, n)) for n in random.integers(20, 6000, 60)]
+    texts = logs + ["".join(chr(c) for c in random.integers(97, 123, n)) for n in random.integers(1, 60000, 60)]
+    texts += [t[: len(t) // 2] + "changed" + t[len(t) // 2 :] for t in texts]
+    prints = [fingerprints.fingerprint_of(t) for t in texts]
+    pairs = [(k, k - 120) for k in range(120, 240)] + [tuple(random.integers(0, 240, 2)) for _ in range(300)]
+    found = fingerprints.likenesses([prints[i] for i, _ in pairs], [prints[j] for _, j in pairs])
+    for (i, j), like in zip(pairs, found):
+        (left, *a), (right, *b) = prints[i].split(":"), prints[j].split(":")
+        shared = {int(left) + k for k in range(4)} & {int(right) + k for k in range(4)}
+        want = 0.0
+        if shared:
+            a, b = a[min(shared) - int(left)], b[min(shared) - int(right)]
+            a, b = ([s[k : k + 3] for k in range(0, len(s), 3)] for s in (a, b))
+            assert max(len(a), len(b)) <= 64
+            want = 1 - _edits(a, b) / (len(a) + len(b)) if a or b else 1.0
+        assert like == pytest.approx(want)
+
+
 def test_shards_are_even_and_stable(spark, odd_documents):
     many, more = sharding.lookup_table(100), sharding.lookup_table(101)
     counts = np.bincount(many)

@@ -55,9 +55,10 @@ def _chunks(sums: np.ndarray, back: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def fingerprint_of(text: str) -> str:
     """``level:signature:coarser:coarser still:coarsest`` of a whole text.
 
-    Chunks end at boundaries of the lowest level that leaves at most 64 different
-    ones.  The three coarser signatures use the next levels, so that texts whose
-    levels differ a little can be compared.  The empty text has no chunks.
+    Chunks end at boundaries of a level.  Four consecutive levels give a signature each,
+    so that texts whose levels differ a little can be compared.  They are the lowest
+    four that all leave at most 64 different chunks: in texts of a few repeating lines, a
+    coarser level can have more than a finer one.  The empty text has no chunks.
     """
     data = np.frombuffer(text.encode(), np.uint8).astype(np.uint64)
     size = len(data)
@@ -72,7 +73,9 @@ def fingerprint_of(text: str) -> str:
     while len(signatures) < KEPT_LEVELS:
         ends = ends[rolling[ends - 1] & np.uint64((1 << level) - 1) == 0]  # a level of k comes about once in 2**k bytes
         chunks = _chunks(sums, back, ends)
-        if signatures or len(chunks) <= MOST_CHUNKS:
+        if len(chunks) > MOST_CHUNKS:
+            signatures = []
+        else:
             signatures.append("".join([f"{c:03x}" for c in chunks.tolist()]))
         level += 1
     return ":".join([str(level - KEPT_LEVELS), *signatures])

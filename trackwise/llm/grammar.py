@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LEAST_COUNT = 12
-MOST_ROUNDS = 12
+LEAST_COUNT = 4  # a rule takes as much space as three ids
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 18
 
@@ -64,16 +63,14 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, first: int) -> Grammar:
-    """Replace pairs that come at least twelve times by rules, until few are left.
+    """Replace pairs by rules until none comes often enough to save space.
 
     Each round gives every frequent pair a rule.  Where two overlap, the more
     frequent one is replaced; among equals the choice is mixed, so that repeated
     passages shrink by a third or more in each round.
     """
     sequence, rules, lengths, rounds = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.int64), []
-    for _ in range(MOST_ROUNDS):
-        if len(sequence) < 2:
-            break
+    while len(sequence) > 1:
         places, which, kinds = _frequent_pairs(sequence)
         if not len(places):
             break
@@ -93,6 +90,4 @@ def compress(ids: np.ndarray, first: int) -> Grammar:
         sizes = np.where(inner < 0, 1, lengths[np.maximum(inner, 0)] if len(lengths) else 1).sum(1)
         rules, lengths = np.concatenate([rules, pairs]), np.concatenate([lengths, sizes])
         rounds.append(len(rules))
-        if len(places) < len(sequence) // 50:
-            break
     return Grammar(first, sequence, rules, lengths, rounds)
