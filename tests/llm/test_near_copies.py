@@ -54,6 +54,24 @@ def test_near_copies_of_odd_documents(odd_documents, no_documents):
     assert simhash.near_copies(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(4, text), (4, text), (None, text), (9, text), (12, "another text with more words"), (12, "this is other text"), (None, "no id"), (None, "no id"), (5, None), (5, "")]
+    kept = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {(r["text"] or "", r["doc_id"]) for r in kept} >= {("", 5), ("no id", None), (text, 4)}
+    assert sum(r["doc_id"] == 12 for r in kept) == 1
+
+
+@pytest.mark.parametrize("prints", [2, 10**6, 10**8, 10**10])
+def test_close_fingerprints_agree_in_a_mask(prints):
+    random = np.random.default_rng(3)
+    masks = np.array(simhash._band_masks(4, prints)).view(np.uint64)
+    for _ in range(2000):
+        changed = np.bitwise_or.reduce(np.uint64(1) << random.choice(64, 4, replace=False).astype(np.uint64))
+        assert ((masks & changed) == 0).any()
+    assert np.bitwise_count(masks).min() >= min(np.log2(prints), 32) - 2
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(4)
     points = random.standard_normal((30, 16))

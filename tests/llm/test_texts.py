@@ -15,18 +15,33 @@ from trackwise.llm import chat, quality, queries, toxicity
 from trackwise.llm.labelled import fold
 
 
-def _held_out(spark, sf001, scores, label):
+def _found_and_spared(spark, sf001, scores, label):
+    """Shares of the held-out documents of label 1 and of label 0 that are predicted as such."""
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     rows = scores.where("held_out").join(labels, "doc_id").where(F.col(label).isNotNull()).select(label, "predicted").collect()
-    return np.mean([r[0] == r[1] for r in rows])
+    return [np.mean([p == known for k, p in rows if k == known]) for known in (1, 0)]
 
 
 def test_quality_on_held_out_documents(spark, sf001):
-    assert _held_out(spark, sf001, queries.quality_scores(spark, sf001), "quality") > 0.9
+    assert min(_found_and_spared(spark, sf001, queries.quality_scores(spark, sf001), "quality")) > 0.8
 
 
 def test_toxicity_on_held_out_documents(spark, sf001):
-    assert _held_out(spark, sf001, queries.toxicity_scores(spark, sf001), "toxic") > 0.9
+    assert min(_found_and_spared(spark, sf001, queries.toxicity_scores(spark, sf001), "toxic")) > 0.8
+
+
+def test_the_quality_sample_is_bounded(spark, monkeypatch):
+    # made up: 300 short documents, one given many times
+    texts = [(i, ("good words here " if i % 2 else "bad stuff there ") + str(i), i % 2) for i in range(300)]
+    rows = spark.createDataFrame(texts + [texts[7]] * 500, "doc_id long, text string, quality int")
+    labels = rows.select("doc_id", "quality").distinct()
+    fitted = []
+    fit = quality.fit_hinge
+    monkeypatch.setattr(quality, "fit_hinge", lambda bins, *rest: fitted.append(bins) or fit(bins, *rest))
+    monkeypatch.setattr(quality, "SAMPLE_GRAMS", 3000)
+    model = quality.learn_quality(rows.select("doc_id", "text"), labels, F.lit(True))
+    assert 40 < len(fitted[0]) < 150 and sum(map(len, fitted[0])) <= 3000
+    assert model.score_of("good words here") > 0.5 > model.score_of("bad stuff there")
 
 
 def test_models_without_labels_or_documents(spark, odd_documents, no_documents):
@@ -64,7 +79,10 @@ def test_segments_are_the_maximal_ones(marks, weight):
 
     best(0, len(values))
     hits = [(i, v) for i, v in enumerate(values) if v > 0]
-    assert sum(t for *_, t in toxicity.segments(hits, -1.0)) == sum(t for *_, t in want)
+    found = toxicity.segments(hits, -1.0)
+    assert sorted(t for *_, t in found) == sorted(t for *_, t in want)
+    assert all(sum(values[a : b + 1]) == t for a, b, t in found)
+    assert all(b < a for (_, b, _), (a, _, _) in zip(found, found[1:]))  # apart, in order
 
 
 def test_toxic_passages_have_places():
@@ -90,6 +108,14 @@ def test_conversations_come_back_from_trees(conversations, tree_tokens):
     assert found == dict(enumerate(conversations))
 
 
+def test_long_shared_beginnings_are_written_once(vocabulary):
+    first = ("user", "a long first question " * 50)
+    rows = [(c, [first, ("assistant", f"answer {c}")]) for c in range(60)]
+    trees = list(chat.build_trees(iter(rows), vocabulary, 20))
+    alone = len(next(chat.build_trees(iter(rows[:1]), vocabulary, 20)).ids)
+    assert sum(len(t.ids) for t in trees) < 4 * alone
+
+
 def test_shared_turns_are_written_once(spark, vocabulary):
     first = "a long first question " * 50
     rows = [(c, t, r, x) for c in range(40) for t, r, x in ((0, "user", first), (1, "assistant", f"answer {c}"))]

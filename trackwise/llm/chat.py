@@ -55,7 +55,9 @@ def build_trees(conversations, vocabulary: str, tree_tokens: int = TREE_TOKENS):
 
     ``conversations`` gives pairs of an id and a list of ``(role, text)``.  A tree is
     closed once it has ``tree_tokens`` tokens, so that it fits in memory and in a
-    training batch; the next one repeats the turns that it shares.
+    training batch; the next one repeats the turns that it shares.  A tree of which
+    over half would be repeated goes on, so however long a shared beginning is, all
+    trees together are at most twice as long as one.
     """
     coder = encoder(vocabulary)
     start, middle, end = range(coder.size, coder.size + len(MARKS))
@@ -69,13 +71,14 @@ def build_trees(conversations, vocabulary: str, tree_tokens: int = TREE_TOKENS):
             del path[depth:]
 
     for conv_id, turns in conversations:
-        if len(tree.ids) >= tree_tokens:
-            leave(0)
-            yield tree
-            tree = Tree()
         shared = 0
         while shared < min(len(path), len(turns)) and path[shared][0] == turns[shared]:
             shared += 1
+        repeated = path[shared - 1][2] if shared else 0
+        if len(tree.ids) >= max(tree_tokens, 2 * repeated):
+            leave(0)
+            yield tree
+            tree, shared = Tree(), 0
         leave(shared)
         for role, text in turns[shared:]:
             first, position = len(tree.ids), path[-1][2] if path else 0

@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
+from pyspark.sql.window import Window
 
 from trackwise.llm.labelled import labelled_texts
+from trackwise.llm.storage import stored
 
 BINS = 1 << 18
 SAMPLE = 8000
+SAMPLE_GRAMS = 1 << 26  # in all sampled documents together, 256 MB
 _SPREAD = np.uint32(0x9E3779B1)
 _TEXT_SLICE = 1 << 20
 
@@ -103,8 +106,9 @@ def learn_quality(documents: DataFrame, labels: DataFrame, learn: Column, label:
     """Learn from the documents that ``labels`` marks and ``learn``, a condition on doc_id, allows.
 
     Log-count ratios come from all of them.  The hinge-loss model is fitted on at
-    most ``sample`` documents, chosen by the hash of their id.  If a label is
-    missing, nothing can be learned and every score is 0.5.
+    most ``sample`` documents, chosen by the hash of their id, and on fewer if their
+    n-grams would be more than ``SAMPLE_GRAMS``.  A doc_id given twice is one document there.  If a label is missing, nothing can be learned and every
+    score is 0.5.
     """
     texts = labelled_texts(documents, labels, label, learn)
     counts = np.zeros((2, BINS))
@@ -121,10 +125,15 @@ def learn_quality(documents: DataFrame, labels: DataFrame, learn: Column, label:
     def grams(batches):
         for batch in batches:
             rows = [grams_of(t.as_py() or "").astype("<u4").tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["label"].cast(pa.int32()), pa.array(rows, pa.binary())], ["label", "bins"])
-
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    rows = texts.mapInArrow(grams, "label int, bins binary").collect()  # bounded by the sample
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"].cast(pa.int32()), pa.array(rows, pa.binary())], ["doc_id", "label", "bins"])
+
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+    fitted = texts.mapInArrow(grams, "doc_id long, label int, bins binary").groupBy("doc_id").agg(F.min(F.struct("label", "bins")).alias("row"))
+    fitted = stored(fitted, "quality_sample")
+    sizes = fitted.select("doc_id", (F.octet_length("row.bins") / 4).alias("size"))  # at most one row for each sampled document
+    before = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sizes.select("doc_id", before.alias("before")).where(F.col("before") <= SAMPLE_GRAMS).select("doc_id")
+    rows = fitted.join(F.broadcast(fitting), "doc_id").select("row.*").collect()  # bounded by SAMPLE and SAMPLE_GRAMS
     rows.sort(key=lambda r: (r["label"], bytes(r["bins"])))
     signs = np.array([2 * r["label"] - 1 for r in rows])
     return QualityModel(scale, fit_hinge([np.frombuffer(r["bins"], "<u4") for r in rows], signs, scale))

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from pyspark.sql.window import Window
 
 from trackwise.llm.neighbours import components, in_blocks, linked_pairs
 from trackwise.llm.storage import stored
@@ -50,10 +51,16 @@ def fingerprint(text: Column, words: int = 4) -> Column:
     return simhash(text)
 
 
-def _band_masks(most: int) -> list[int]:
-    """Masks of two of ``most + 2`` bands; fingerprints up to ``most`` bits apart agree in one of them."""
-    bands = np.array_split(np.arange(64), most + 2)
-    return [int(np.bitwise_or.reduce(np.uint64(1) << np.concatenate(two).astype(np.uint64)).astype(np.int64)) for two in combinations(bands, 2)]
+def _band_masks(most: int, prints: int) -> list[int]:
+    """Masks of bands of which fingerprints up to ``most`` bits apart agree in one mask's.
+
+    Of n bands, ``most`` bits change at most ``most``, and a mask covers the others.  The more
+    bands, the more bits a mask has.  It gets about as many as tell ``prints``
+    fingerprints apart, so the number that meet in one bucket stays level.
+    """
+    count = next(n for n in range(most + 2, 65) if 64 * (n - most) >= n * np.log2(max(prints, 2)) or n == most + 6)
+    bands = [np.bitwise_or.reduce(np.uint64(1) << band.astype(np.uint64)) for band in np.array_split(np.arange(64), count)]
+    return [int(np.bitwise_or.reduce(chosen).astype(np.int64)) for chosen in combinations(bands, count - most)]
 
 
 def _references() -> np.ndarray:
@@ -65,12 +72,12 @@ def near_fingerprints(classes: DataFrame, most: int) -> DataFrame:
     """Pairs of ids that connect all fingerprints at most ``most`` bits apart.
 
     ``classes`` has ``id`` and ``fingerprint``, each fingerprint once.  Only
-    fingerprints that agree in two of ``most + 2`` bands meet.  Of those, a table of
+    fingerprints that agree in all but ``most`` bands of bits meet.  Of those, a table of
     distances to reference fingerprints discards pairs with a coordinate that
     differs by more than ``most``, which the triangle inequality rules out.  The
     rest are compared bit by bit.
     """
-    keys = F.array(*[F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(_band_masks(most))])
+    keys = F.array(*[F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(_band_masks(most, classes.count()))])
     references = _references()
 
     def close(table: pa.Table):
@@ -92,6 +99,15 @@ def near_fingerprints(classes: DataFrame, most: int) -> DataFrame:
     return linked_pairs(in_blocks(classes.select(F.explode(keys).alias("bucket"), "id", "fingerprint")), close)
 
 
+def _labelled_prints(documents: DataFrame, words: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``version`` (of the text) and ``fingerprint`` of each document; ``fingerprint`` and ``component_id`` of each fingerprint."""
+    prints = documents.select("doc_id", F.xxhash64("text").alias("version"), fingerprint(F.col("text"), words).alias("fingerprint"))
+    prints = stored(prints, "simhash")
+    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash_classes")
+    known = components(near_fingerprints(classes.where("id is not null"), most))
+    return prints, classes.join(known, "id", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
+
+
 def near_copies(documents: DataFrame, words: int = 4, most: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
@@ -101,10 +117,7 @@ def near_copies(documents: DataFrame, words: int = 4, most: int = 4) -> DataFram
     component unless others share its fingerprint; rows with a doc_id given twice
     each get a row.  Other columns are not looked at.
     """
-    prints = stored(documents.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")), "simhash")
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash_classes")
-    known = components(near_fingerprints(classes.where("id is not null"), most))
-    labels = classes.join(known, "id", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
+    prints, labels = _labelled_prints(documents, words, most)
     return prints.join(labels, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -113,7 +126,16 @@ def near_copies(documents: DataFrame, words: int = 4, most: int = 4) -> DataFram
 def without_near_copies(documents: DataFrame, words: int = 4, most: int = 4) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id.
 
-    The ids to leave out grow with the documents, so they are never broadcast.
+    Exactly one row stays, also if rows are given twice or lack a doc_id.  Texts that
+    share a doc_id count as one document's, and so as copies.  A row without a doc_id
+    stays only if its group has no other.
     """
-    others = near_copies(documents, words, most).where("doc_id != component_id").select("doc_id")
-    return documents.join(others.hint("merge"), "doc_id", "left_anti").select(documents.columns)
+    prints, labels = _labelled_prints(documents, words, most)
+    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("_id"), F.col("version").alias("_version"))).alias("first")
+    kept = prints.join(labels, "fingerprint").groupBy(group.alias("group")).agg(first).select("first._id", "first._version")
+    rows = documents.select("*", F.xxhash64("text").alias("_text"))
+    # the documents to keep grow with all documents, so they are never broadcast
+    found = rows.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_version")))
+    copy = F.row_number().over(Window.partitionBy("_id", "_version").orderBy(F.lit(0)))
+    return found.withColumn("_copy", copy).where("_copy = 1").select(documents.columns)
