@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that its predecessor kept and the folder
 with the other tables.  All but the last return documents with their own columns.
+A null text counts as empty, rows given twice are judged alike, and no documents give none.
 """
 
 from __future__ import annotations
@@ -19,24 +20,36 @@ from trackwise.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
+    """Documents that the toxicity model doesn't reject.
+
+    Without labels of both kinds nothing is rejected; empty texts never are.
+    """
     model = learn_toxicity(docs, table(spark, sf_dir, "labels"), fold(F.col("doc_id"), 5) != 0)
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model doesn't reject."""
+    """Documents that the quality model doesn't reject.
+
+    Without labels of both kinds nothing is rejected.
+    """
     model = learn_quality(docs, table(spark, sf_dir, "labels"), fold(F.col("doc_id"), 3) != 1)
     return docs.where(model.score(F.col("text")) >= 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies.
+
+    Exactly one row of a group stays, also if rows are given twice or lack a doc_id.
+    """
     return without_near_copies(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' places in training sequences of 1024 ids."""
+    """The documents' places in training sequences of 1024 ids.
+
+    Every row is packed, repeated and empty ones too.
+    """
     return pack_documents(docs, vocabulary("byte_bpe_50k.json"))
 
 
