@@ -11,16 +11,16 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 18
 
 
-def _frequent_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places where a frequent pair starts, which one it is, and the frequent pairs with their counts."""
-    pairs = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
+def _frequent_pairs(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of ``places`` where a frequent pair starts, which one it is, and the frequent pairs with their counts."""
+    pairs = (ids[places].astype(np.uint64) << np.uint64(32)) | ids[places + 1]
     slots = ((pairs * _SPREAD) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-    places = np.flatnonzero(np.bincount(slots, minlength=1 << _SLOT_BITS)[slots] >= LEAST_COUNT)  # the rest is too rare
-    kinds, which, counts = np.unique(pairs[places], return_inverse=True, return_counts=True)
+    some = np.flatnonzero(np.bincount(slots, minlength=1 << _SLOT_BITS)[slots] >= LEAST_COUNT)  # the rest is too rare
+    kinds, which, counts = np.unique(pairs[some], return_inverse=True, return_counts=True)
     often = counts >= LEAST_COUNT
     number = np.cumsum(often) - 1
     held = often[which]
-    return places[held], number[which[held]], np.stack([kinds[often], counts[often].astype(np.uint64)], 1)
+    return places[some[held]], number[which[held]], np.stack([kinds[often], counts[often].astype(np.uint64)], 1)
 
 
 @dataclass
@@ -67,25 +67,33 @@ def compress(ids: np.ndarray, first: int) -> Grammar:
 
     Each round gives every frequent pair a rule.  Where two overlap, the more
     frequent one is replaced; among equals the choice is mixed, so that repeated
-    passages shrink by a third or more in each round.
+    passages shrink by a third or more in each round.  A pair that is rare stays rare, so
+    later rounds look only at pairs that were frequent or hold a new rule.
     """
     sequence, rules, lengths, rounds = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.int64), []
-    while len(sequence) > 1:
-        places, which, kinds = _frequent_pairs(sequence)
+    places = np.arange(len(sequence) - 1)
+    while len(places):
+        places, which, kinds = _frequent_pairs(sequence, places)
         if not len(places):
             break
-        rank = np.zeros(len(sequence) + 1, np.int64)  # the last place stays 0 and stands before the first one
         mixed = ((which + 1).astype(np.uint64) * _SPREAD >> np.uint64(33)).astype(np.int64)
-        rank[places] = (kinds[which, 1].astype(np.int64) << 32) + 2 * mixed + places % 2
-        own, left, right = rank[places], rank[places - 1], rank[places + 1]
-        taken = (own > left) & (own >= right)
-        places, which = places[taken], which[taken]
+        own = (kinds[which, 1].astype(np.int64) << 32) + 2 * mixed + places % 2
+        overlap = np.diff(places) == 1
+        taken = np.ones(len(places), bool)
+        taken[1:] &= ~overlap | (own[1:] > own[:-1])
+        taken[:-1] &= ~overlap | (own[:-1] >= own[1:])
+        others, places, which = places[~taken], places[taken], which[taken]
         used, which = np.unique(which, return_inverse=True)
         pairs = np.stack([kinds[used, 0] >> np.uint64(32), kinds[used, 0] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         sequence[places] = first + len(rules) + which
-        kept = np.ones(len(sequence), bool)
-        kept[places + 1] = False
-        sequence = sequence[kept]
+        sequence = np.delete(sequence, places + 1)
+        earlier = np.searchsorted(places + 1, others)  # how many ids before each place are gone
+        others = (others - earlier)[np.append(places + 1, -1)[earlier] != others]
+        new = places - np.arange(len(places))
+        later = np.zeros(len(sequence), bool)
+        for some in (others, new, np.maximum(new - 1, 0)):
+            later[some] = True
+        places = np.flatnonzero(later[:-1])
         inner = pairs.astype(np.int64) - first
         sizes = np.where(inner < 0, 1, lengths[np.maximum(inner, 0)] if len(lengths) else 1).sum(1)
         rules, lengths = np.concatenate([rules, pairs]), np.concatenate([lengths, sizes])
