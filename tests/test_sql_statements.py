@@ -12,6 +12,7 @@ from trackwise.operators import (
     curate_sql,
     digest_sql,
     hotspots_sql,
+    outlook_sql,
     people_sql,
     pulls_sql,
     quality_sql,
@@ -29,6 +30,9 @@ CASES = [
     (reports.curate_prs, curate_sql.CURATED_PRS_SQL),
     (reports.latest_issue_snapshot, curate_sql.LATEST_ISSUE_SNAPSHOT_SQL),
     (reports.latest_pr_snapshot, curate_sql.LATEST_PR_SNAPSHOT_SQL),
+    (reports.backlog_forecast, outlook_sql.BACKLOG_FORECAST_SQL),
+    (reports.emerging_topics, outlook_sql.EMERGING_TOPICS_SQL),
+    (reports.backfill_plan, outlook_sql.BACKFILL_PLAN_SQL),
     (reports.issue_labels, curate_sql.ISSUE_LABELS_SQL),
     (reports.daily_backlog, backlog_sql.DAILY_BACKLOG_SQL),
     (reports.daily_backlog_latest, backlog_sql.DAILY_BACKLOG_LATEST_SQL),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import backlog, digest, hotspots, people, pulls, quality, reviews, similar, snapshots, syncs
+from trackwise.operators import backlog, digest, hotspots, outlook, people, pulls, quality, reviews, similar, snapshots, syncs
 from trackwise.operators.digest import outline_digest
 from trackwise.plans.tables import (
     HISTORY_FIRST,
@@ -165,6 +165,22 @@ def similar_issues(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_issues(Tables(spark, folder).latest_issues)
 
 
+def backlog_forecast(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per repository, issues open now and probably open in four weeks."""
+    return outlook.backlog_forecast(Tables(spark, folder).latest_issues, as_of)
+
+
+def emerging_topics(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per repository, the title words that rose most in the last 30 days."""
+    return outlook.emerging_topics(Tables(spark, folder).latest_issues, as_of)
+
+
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue and PR numbers that no sync loaded, and since when to fetch them."""
+    t = Tables(spark, folder)
+    return outlook.backfill_plan(t.issues, t.prs)
+
+
 # Hotspots and labels -----------------------------------------------------------------------
 
 def bug_hotspots(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> DataFrame:
