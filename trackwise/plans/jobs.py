@@ -11,13 +11,14 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwise.operators import backlog, digest, hotspots, pulls, quality, snapshots, syncs
+from trackwise.operators import backlog, digest, hotspots, payloads, pulls, quality, snapshots, syncs
 from trackwise.operators.curate import curate_issues, curate_issues_basic, curate_prs
 from trackwise.operators.digest import outline_digest
 from trackwise.plans.tables import HISTORY_FIRST, HISTORY_LAST, NEXT_AS_OF, REPORT_AS_OF, REPORT_START, Tables, mondays
@@ -235,6 +236,19 @@ def compact_raw_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return compact_raw(spark, tables, run_folder(spark, "compact_raw"))
 
 
+def share_raw_tables_job(spark: SparkSession, folder: str, *, secret: str | None = None) -> DataFrame:
+    """Export the three raw tables of ``folder`` with pseudonyms for logins.
+
+    Give the same ``secret`` again to get the same pseudonyms; by default each export has its own.
+    """
+    t, root, secret = Tables(spark, folder), run_folder(spark, "shared_raw"), secret or secrets.token_hex(32)
+    kinds = {"issues": t.raw_issues, "prs": t.raw_prs, "activity": t.raw_pr_activity}
+    exports = {kind: write_new(payloads.shareable(raw, secret), root, f"shared_{kind}") for kind, raw in kinds.items()}
+    release(spark, root, *exports.values())
+    rows = [written_table(spark, root, table).select(F.lit(kind).alias("kind"), "payload", "repo", "tag") for kind, table in exports.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def validate_raw_issues_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the raw issue rows of ``folder`` that would curate badly, with reasons."""
     failing = quality.validate_raw_issues(Tables(spark, folder).raw_issues)

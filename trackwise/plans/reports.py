@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import backlog, digest, hotspots, outlook, people, pulls, quality, reviews, similar, snapshots, syncs
+from trackwise.operators import backlog, digest, hotspots, outlook, payloads, people, pulls, quality, reviews, similar, snapshots, syncs
 from trackwise.operators.digest import outline_digest
 from trackwise.plans.tables import (
     HISTORY_FIRST,
@@ -181,6 +181,12 @@ def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.backfill_plan(t.issues, t.prs)
 
 
+def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the raw payloads with its JSON types and batches."""
+    t = Tables(spark, folder)
+    return payloads.payload_fields({"issues": t.raw_issues, "prs": t.raw_prs, "activity": t.raw_pr_activity})
+
+
 # Hotspots and labels -----------------------------------------------------------------------
 
 def bug_hotspots(spark: SparkSession, folder: str, *, as_of=REPORT_AS_OF) -> DataFrame:
