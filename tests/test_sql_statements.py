@@ -19,6 +19,7 @@ from trackwise.operators import (
     reviews_sql,
     snapshots_sql,
     syncs_sql,
+    threads_sql,
 )
 from trackwise.plans import jobs, jobs_sql, reports, streams
 from trackwise.sources import pages_sql
@@ -59,6 +60,7 @@ CASES = [
     (jobs.curate_pr_activity_job, reviews_sql.PR_ACTIVITY_SQL),
     (reports.pr_review_latency, reviews_sql.REVIEW_LATENCY_SQL),
     (reports.review_latency_weekly, reviews_sql.REVIEW_LATENCY_WEEKLY_SQL),
+    (reports.work_threads, threads_sql.WORK_THREADS_SQL),
     (reports.author_weekly_activity, people_sql.AUTHOR_WEEKLY_ACTIVITY_SQL),
     (reports.assignee_open_load, people_sql.ASSIGNEE_OPEN_LOAD_SQL),
     (reports.open_issue_age, people_sql.OPEN_ISSUE_AGE_SQL),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import backlog, digest, hotspots, outlook, payloads, people, pulls, quality, reviews, similar, snapshots, syncs
+from trackwise.operators import backlog, digest, hotspots, outlook, payloads, people, pulls, quality, reviews, similar, snapshots, syncs, threads
 from trackwise.operators.digest import outline_digest
 from trackwise.plans.tables import (
     HISTORY_FIRST,
@@ -160,6 +160,12 @@ def pr_issue_links(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.pr_issue_links(t.raw_prs, t.pr_activity, t.latest_issues)
 
 
+def work_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues and PRs that mention one another, grouped into threads of work."""
+    t = Tables(spark, folder)
+    return threads.work_threads(t.raw_issues, t.raw_prs, t.pr_activity)
+
+
 def similar_issues(spark: SparkSession, folder: str) -> DataFrame:
     """For each open issue, the earlier issue with the most similar title."""
     return similar.similar_issues(Tables(spark, folder).latest_issues)

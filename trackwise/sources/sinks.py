@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackwise.session import run_folder
 from trackwise.sources.releases import Written, release, released, write_more, write_new
 
 
@@ -28,6 +29,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(*folders.values())
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read from there.
+
+    Later steps then read finished files: costly work runs once, and a lost
+    executor costs a reread instead of a recomputation.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     """Create the catalog namespace if it is absent."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
