@@ -63,6 +63,27 @@ def test_toxic_words_that_clean_texts_quote(spark):
     assert list(words) == ["zorg"] and words["zorg"] > 1
 
 
+def test_words_are_counted_again_where_most_texts_are_toxic(spark, monkeypatch):
+    # Made up for the test: four of five texts are toxic, and near copies of one of them share the word "twin".
+    texts = [(i, f"w{i % 97} " + ("zorg" if i % 5 else "well") + f" u{i % 83}", int(i % 5 > 0)) for i in range(3000)]
+    texts += [(i, f"one more {i % 7} twin {i}", 1) for i in range(3000, 3400)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    counted, count = [], toxicity.word_counts
+    monkeypatch.setattr(toxicity, "PRIOR_WEIGHT", 10.0)
+    monkeypatch.setattr(toxicity, "word_counts", lambda texts, *enough: counted.append(enough) or count(texts, *enough))
+    words = toxicity.learn_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), F.lit(True)).words
+    assert list(words) == ["zorg"] and len(counted) == 2 and counted[1][0] > toxicity.ENOUGH_SETTINGS
+
+
+def test_moderate_passages_add_up():
+    alone = toxicity.joint_chance([10.0], 1000)
+    assert alone == toxicity.joint_chance([10.0, 3.0], 1000)  # as low as clean texts have them
+    assert toxicity.joint_chance([10.0] * 5, 1000) < alone / 10
+    model = toxicity.ToxicityModel({"bad": 8.0}, {}, -0.1, 0.1)
+    one, several = "all is well here " * 400 + "bad", ("all is well here " * 50 + "bad ") * 8
+    assert model.passages_of(one)[0] < 0.5 < model.passages_of(several)[0]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.booleans(), max_size=12), st.integers(1, 4))
 def test_segments_are_the_maximal_ones(marks, weight):

@@ -3,7 +3,8 @@
 Words that come significantly more often in toxic documents form a lexicon with
 log-odds under a Dirichlet prior.  All other words share one slightly negative
 value.  A linear scan finds the segments with the highest totals, and the law of
-extreme values says how surprising a total is in a clean text of that length.
+extreme values says how surprising these totals are, alone and together, in a clean
+text of that length.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from itertools import chain
-from math import exp, expm1, log
+from math import ceil, exp, expm1, lgamma, log
 from zlib import crc32
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ STEM = 4  # letters that related words are taken to share
 PRIOR_WEIGHT = 10_000.0
 # In large corpora even "the" differs significantly, by the texts' topics and languages.
 LEAST_ODDS = 1.0
-ENOUGH_SETTINGS = 32  # a word with so many isn't owed to copies, so more aren't kept
+ENOUGH_SETTINGS = 32  # kept for each word at first; where a lexicon needs more, words are counted again
 _HELD_WORDS = 600_000
 
 
@@ -57,6 +58,23 @@ def segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int,
     return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
+def joint_chance(totals: list[float], words: int) -> float:
+    """How likely a clean text of ``words`` words holds segments as high as ``totals``.
+
+    Each total is taken relative to the one expected in such a text.  The sum of the
+    r highest has a known tail, ``exp(-x) * x^(r-1) / (r! (r-1)!)``.  The most
+    surprising r counts, at the price of a factor of two for each further segment.
+    """
+    high = sorted((t - log(words) for t in totals), reverse=True)
+    least, x = -expm1(-exp(-high[0])), high[0]
+    for r, more in enumerate(high[1:], 2):
+        if more <= 0:
+            break
+        x += more
+        least = min(least, exp((r - 1) * log(2 * x) - x - lgamma(r + 1) - lgamma(r)))
+    return least
+
+
 @dataclass
 class ToxicityModel:
     """``words`` and ``stems`` with their log-odds, the value of all other words, and the share of toxic documents."""
@@ -73,9 +91,10 @@ class ToxicityModel:
         hits = [(k, v) for k, w in enumerate(places) if (v := words.get(w) or stems.get(w[:STEM]))]
         if not hits:
             return 0.0, []
-        found = [(a, b, -expm1(-len(places) * exp(-total))) for a, b, total in segments(hits, self.other)]
+        spans = segments(hits, self.other)
+        found = [(a, b, -expm1(-len(places) * exp(-total))) for a, b, total in spans]
         odds = self.share / (1 - self.share)
-        chance = min(p for _, _, p in found)
+        chance = joint_chance([total for *_, total in spans], len(places))
         return odds / (odds + chance), [x for x in found if x[2] <= odds]
 
     def score(self, text: Column) -> Column:
@@ -105,8 +124,8 @@ def without_copies(documents: DataFrame, labels: DataFrame, label: str, learn: C
     return labelled_texts(digests, labels, label, learn).groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.col("label").alias(label))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word``, ``toxic``, ``clean`` and ``settings``: how many toxic and clean texts use a word, and after how many words toxic ones do (exact up to ``ENOUGH_SETTINGS``).
+def word_counts(texts: DataFrame, enough: int = ENOUGH_SETTINGS) -> DataFrame:
+    """``word``, ``toxic``, ``clean`` and ``settings``: how many toxic and clean texts use a word, and after how many words toxic ones do (exact up to ``enough``).
 
     Near copies of one toxic document repeat its settings, so their rare words can be
     told from a habit of toxic writing.  Stems start with a caret, and count once for
@@ -140,7 +159,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 if label:
                     before = [0, *(crc32(w.encode()) for w in words)]
                     for setting in chain(zip(words, before), zip(["^" + w[:STEM] for w in words], before)):
-                        if kept[setting[0]] < ENOUGH_SETTINGS and setting not in settings:
+                        if kept[setting[0]] < enough and setting not in settings:
                             settings.add(setting)
                             kept[setting[0]] += 1
                 if len(settings) + len(toxic) + len(clean) > _HELD_WORDS:
@@ -176,7 +195,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
     missing, nothing can be learned and every score is 0.
     """
     single = without_copies(documents, labels, label, learn)
-    counts = stored(word_counts(labelled_texts(documents, single, label, learn)), "word_counts")
+    texts = labelled_texts(documents, single, label, learn)
+    counts = stored(word_counts(texts), "word_counts")
     plain = F.when(~F.startswith("word", F.lit("^")), True)
     total = counts.agg(
         F.sum(F.when(plain, F.col("toxic"))).alias("toxic"), F.sum(F.when(plain, F.col("clean"))).alias("clean")
@@ -189,9 +209,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
     surprise = t * F.log(t / n / base) + F.when(n > t, (n - t) * F.log((n - t) / n / (1 - base))).otherwise(0.0)
     uses = {r["n"]: r["count"] for r in counts.groupBy(F.least(n, F.lit(1000)).alias("n")).count().collect()}
     least = least_surprise(uses, base)
+    needed = ceil(least / -log(base))  # so many toxic texts and no clean one are that surprising
+    if needed > ENOUGH_SETTINGS:
+        counts = stored(word_counts(texts, needed), "word_counts")
     prior = PRIOR_WEIGHT * n / (total["toxic"] + total["clean"])
     odds = F.log((t + prior) / (total["toxic"] + PRIOR_WEIGHT)) - F.log((F.col("clean") + prior) / (total["clean"] + PRIOR_WEIGHT))
-    lexicon = counts.where((t > 0) & (odds > LEAST_ODDS) & (surprise > least) & (F.col("settings") >= min(least / -log(base), ENOUGH_SETTINGS)))
+    lexicon = counts.where((t > 0) & (odds > LEAST_ODDS) & (surprise > least) & (F.col("settings") >= needed))
     rows = lexicon.select("word", "toxic", "clean", odds.alias("odds")).collect()  # significant words only
     words = [r for r in rows if not r["word"].startswith("^")]
     seen = sum(r["toxic"] for r in words) / total["toxic"], sum(r["clean"] for r in words) / total["clean"]
