@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from trackwise.llm import fingerprints, neighbours, sharding, simhash, vectors
+from trackwise.operators import groups
 
 
 def _groups(ids, linked):
@@ -40,7 +41,7 @@ def test_near_fingerprints_miss_no_group(spark, monkeypatch, block_rows):
         prints = np.append(prints, random.choice(prints) ^ np.bitwise_or.reduce(np.uint64(1) << bits))
     prints = np.unique(prints)
     rows = spark.createDataFrame([(i, int(p)) for i, p in enumerate(prints.view(np.int64))], "id long, fingerprint long")
-    found = {r["id"]: r["component_id"] for r in neighbours.components(simhash.near_fingerprints(rows, 4)).collect()}
+    found = {r["id"]: r["component_id"] for r in groups.components(simhash.near_fingerprints(rows, 4)).collect()}
     want = _groups(range(len(prints)), np.bitwise_count(prints[:, None] ^ prints) <= 4)
     assert [found.get(i, i) for i in range(len(prints))] == want
 
@@ -151,5 +152,5 @@ def test_shards_are_even_and_stable(spark, odd_documents):
 
 def test_components_of_a_long_chain(spark):
     pairs = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    found = neighbours.components(pairs).collect()
+    found = groups.components(pairs).collect()
     assert len(found) == 200 and {r["component_id"] for r in found} == {0}

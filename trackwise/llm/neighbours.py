@@ -1,4 +1,4 @@
-"""Links between rows that share a bucket, and the groups that links form."""
+"""Links between rows that share a bucket."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.llm.storage import stored
-
 # Rows of a bucket that one step compares at once.  Larger buckets are split.
 BLOCK_ROWS = 4096
 
@@ -120,27 +118,3 @@ def linked_pairs(blocks: DataFrame, close: Callable[[pa.Table], Callable]) -> Da
             yield pa.RecordBatch.from_pydict({"a": ids[later], "b": ids[parent[later]]})
 
     return blocks.mapInArrow(link, "a long, b long")
-
-
-def components(pairs: DataFrame) -> DataFrame:
-    """``id`` and ``component_id``, the smallest id reachable, for each id in ``pairs``.
-
-    Each round links every id's neighbours to the smallest of them, first its
-    larger ones, then its smaller ones, until only stars are left.  The number of
-    rounds grows with the logarithm of a group's size.
-    """
-    links = stored(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if not now[0] or now == state:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
-                links.select("b", F.col("b").alias("component_id")).distinct()
-            )
-        state = now
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = stored(smaller.union(lowest).distinct(), "links")

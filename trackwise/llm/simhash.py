@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from trackwise.llm.neighbours import components, in_blocks, linked_pairs
-from trackwise.llm.storage import stored
+from trackwise.llm.neighbours import in_blocks, linked_pairs
+from trackwise.operators.groups import components
+from trackwise.sources.sinks import stored
 
 SEED = 42
 REFERENCES = 16

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.llm.neighbours import components, in_blocks, linked_pairs, whole_blocks
-from trackwise.llm.storage import stored
+from trackwise.llm.neighbours import in_blocks, linked_pairs, whole_blocks
+from trackwise.operators.groups import components
+from trackwise.sources.sinks import stored
 
 TABLES = 32
 PROJECTIONS = 14
